@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import cleaning
+from caudal.operators import cleaning, feed_health, quality
+from caudal.sources import feed as feed_src
+from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
+from caudal.session import job_folder
 from caudal.sources.tables import read_table
 
 
@@ -117,3 +120,173 @@ def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean site rows of every landed run, each run cleaned on its own."""
     return cleaning.clean_sites(_site_rows(spark, tables_dir))
+
+
+# --- data-quality counts and reports -----------------------------------------------
+
+def _contract(spark, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "column_contract")
+
+
+def count_null_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and carried data column, null cells over all arrivals."""
+    return quality.count_null_cells(_site_rows(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def count_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: arrivals, all-null arrivals and kept arrivals."""
+    return quality.count_blank_rows(_site_rows(spark, tables_dir))
+
+
+def count_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: non-blank arrivals, raw-code groups and the rows beyond the first."""
+    return quality.count_duplicates(_site_rows(spark, tables_dir))
+
+
+def transformation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run the ordered cleaning messages and the joined log text of the audit row."""
+    return quality.transformation_log(_site_rows(spark, tables_dir))
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: rows read, clean, inserted, updated and rejected."""
+    return quality.run_report(_site_rows(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and data column: non-null, blank, distinct, longest and non-ASCII figures."""
+    return quality.column_profile(_site_rows(spark, tables_dir))
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and data column: carried, in the contract, and extra or missing."""
+    return quality.feed_schema_drift(_site_rows(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per data column over all arrivals: bigint, double or string."""
+    return quality.infer_column_types(cleaning.arrivals(_site_rows(spark, tables_dir)))
+
+
+def long_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival values longer than 255 code points, per column."""
+    return quality.long_value_report(_site_rows(spark, tables_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw site codes repeated in a run and the columns their copies disagree on."""
+    return quality.duplicate_conflicts(_site_rows(spark, tables_dir))
+
+
+def published_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site codes repeated in the published table and the columns that differ."""
+    return quality.published_key_conflicts(read_table(spark, tables_dir, "published_sites"))
+
+
+def key_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw site codes of a run that share one canonical code."""
+    return quality.key_variant_groups(_site_rows(spark, tables_dir))
+
+
+def email_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and normalized address of each raw email of each arrival."""
+    return quality.email_validity(_site_rows(spark, tables_dir))
+
+
+def phone_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dialable number and extension of each raw phone of each arrival."""
+    return quality.phone_normalization(_site_rows(spark, tables_dir))
+
+
+def identification_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized identification numbers with their raw spellings and provider codes."""
+    return quality.identification_normalization(_site_rows(spark, tables_dir))
+
+
+def municipality_code_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restored five-digit site municipality codes with raw spellings and names."""
+    return quality.municipality_code_normalization(_site_rows(spark, tables_dir))
+
+
+def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every arrival of every run with the first failing rule, writing accepted and
+    rejected rows as two tables, and read the labelled rows back."""
+    rows = cleaning.arrivals(_site_rows(spark, tables_dir))
+    rules = [quality.no_key_rule(), quality.bad_email_rule()]
+    folder = job_folder(spark, "split-rejects")
+    accepted, rejected = quality.split_rejects(rows, rules)
+    accepted.withColumn("razon_rechazo", F.lit(None).cast("string")).write.parquet(f"{folder}/accepted")
+    rejected.write.parquet(f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/accepted").unionByName(spark.read.parquet(f"{folder}/rejected"))
+
+
+# --- the paged feed -------------------------------------------------------------------
+
+def _feed(spark, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_pages")
+
+
+def paged_json_scan(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The used response of each counted page of one run (the earliest run by default)."""
+    feed = _feed(spark, tables_dir)
+    return feed_src.scan_run(feed, feed_src.first_run(feed) if run_id is None else run_id)
+
+
+def json_page_decode(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's used pages decoded into raw records numbered in arrival order."""
+    feed = _feed(spark, tables_dir)
+    run = feed_src.first_run(feed) if run_id is None else run_id
+    return feed_src.json_page_decode(feed, run, required=CONTRACT_COLUMNS)
+
+
+def row_ordinal(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Run-wide ordinal of every record of one run's used pages."""
+    feed = _feed(spark, tables_dir)
+    return feed_src.row_ordinal(feed, feed_src.first_run(feed) if run_id is None else run_id)
+
+
+def union_pages(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's pages decoded page by page and combined by column name."""
+    feed = _feed(spark, tables_dir)
+    run = feed_src.first_run(feed) if run_id is None else run_id
+    return feed_src.page_tables(feed, run, DATA_COLUMNS)
+
+
+def page_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per used page, short mid-feed pages and per-run totals."""
+    return feed_health.page_record_counts(_feed(spark, tables_dir))
+
+
+def page_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: pages, attempts and failures by kind."""
+    return feed_health.page_fetch_health(_feed(spark, tables_dir))
+
+
+def exhausted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that no attempt fetched."""
+    return feed_health.exhausted_pages(_feed(spark, tables_dir))
+
+
+def retry_backoff_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every retry with its wait and the required back-off."""
+    return feed_health.retry_backoff_check(_feed(spark, tables_dir))
+
+
+def late_fetch_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts stored after an attempt with a later request time."""
+    return feed_health.late_fetch_attempts(_feed(spark, tables_dir))
+
+
+def require_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: records returned by the scan and whether there is at least one."""
+    return feed_health.require_rows(_feed(spark, tables_dir))
+
+
+def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decodable run: contract columns missing from every record."""
+    return feed_health.require_columns(_feed(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def feed_column_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decodable run: keys in order of first appearance, marked when required."""
+    return feed_health.feed_column_discovery(_feed(spark, tables_dir), _contract(spark, tables_dir))

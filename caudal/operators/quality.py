@@ -211,8 +211,8 @@ def infer_column_types(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     aggs = []
     for c in data:
         v = F.col(q(c)).cast("string")
-        d = F.try_cast(v, "double")
-        whole = F.try_cast(v, "bigint").isNotNull() | (
+        d = v.try_cast("double")
+        whole = v.try_cast("bigint").isNotNull() | (
             (d == F.floor(d)) & (F.abs(d) < F.lit(9.223372036854775807e18))
         )
         aggs += [
@@ -362,18 +362,12 @@ def identification_forms(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame
 def identification_normalization(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     """Per run, id type and normalized id: raw spellings, provider codes sharing it, rows."""
     forms = identification_forms(raw, spec)
-    keys = ["run_id", "tipoid", "normalized_id"]
-    rows = forms.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    raw_forms = forms.select(*keys, "raw_form").distinct().groupBy(*keys).agg(
-        F.sort_array(F.collect_list("raw_form")).alias("raw_forms"))
-    codes = forms.select(*keys, "provider_code").distinct().groupBy(*keys).agg(
-        F.sort_array(F.collect_list("provider_code")).alias("provider_codes"))
-    return (
-        rows.join(raw_forms, [rows[k].eqNullSafe(raw_forms[k]) for k in keys])
-        .select(*[rows[k] for k in keys], "raw_forms", "rows")
-        .alias("a")
-        .join(codes.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])
-        .select(*[F.col(f"a.{k}") for k in keys], "raw_forms", "provider_codes", F.col("rows").cast("long"))
+    # One aggregation: the sets are partial-aggregated map-side, so the hot id of a
+    # national network reaches the shuffle as a handful of distinct spellings.
+    return forms.groupBy("run_id", "tipoid", "normalized_id").agg(
+        F.array_sort(F.collect_set("raw_form")).alias("raw_forms"),
+        F.array_sort(F.collect_set("provider_code")).alias("provider_codes"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
