@@ -109,10 +109,9 @@ def fail_on_scan_error(df: DataFrame) -> DataFrame:
         F.lit(": page at offset "), F.col("failed_offset").cast("string"),
         F.lit(" failed every attempt"),
     )
-    # Folded into the body so that column pruning cannot drop the check.
-    return df.withColumn(
-        "body", F.when(F.col("failed_offset").isNotNull(), F.raise_error(message).cast("string")).otherwise(F.col("body"))
-    ).drop("failed_offset")
+    # A filter, so that column pruning (as in a bare count) cannot drop the check.
+    check = F.when(F.col("failed_offset").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return df.filter(check).drop("failed_offset")
 
 
 def scan_run(feed: DataFrame, run_id: int) -> DataFrame:
@@ -149,7 +148,8 @@ def parse_objects(elements: DataFrame) -> DataFrame:
         F.lit("run "), F.col("run_id").cast("string"), F.lit(": record "),
         F.col("_seq").cast("string"), F.lit(" is not a JSON object"),
     )
-    return elements.withColumn("record", F.when(m.isNull(), F.raise_error(message).cast("map<string,string>")).otherwise(m)).drop("element")
+    check = F.when(m.isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return elements.filter(check).withColumn("record", m).drop("element")
 
 
 def discover_columns(records: DataFrame) -> DataFrame:
