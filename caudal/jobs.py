@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import cleaning, feed_health, quality
+from caudal.operators import cleaning, feed_health, history, quality
 from caudal.sources import feed as feed_src
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
 from caudal.session import job_folder
@@ -290,3 +290,30 @@ def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_column_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decodable run: keys in order of first appearance, marked when required."""
     return feed_health.feed_column_discovery(_feed(spark, tables_dir), _contract(spark, tables_dir))
+
+
+# --- changes between runs -------------------------------------------------------------
+
+def site_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and clean code: opened, closed, changed or unchanged since the previous run."""
+    return history.site_changes_between_runs(_site_rows(spark, tables_dir))
+
+
+def contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts whose cleaned value changed since the previous run."""
+    return history.contact_changes(_site_rows(spark, tables_dir))
+
+
+def site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version per site and span of consecutive runs with equal content."""
+    return history.site_history(_site_rows(spark, tables_dir))
+
+
+def latest_site_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest clean record of every site ever landed."""
+    return history.latest_site_snapshot(_site_rows(spark, tables_dir))
+
+
+def provider_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: providers and sites that appear, go or stay."""
+    return history.provider_turnover(_site_rows(spark, tables_dir))
