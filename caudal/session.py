@@ -6,6 +6,7 @@ make that explicit and find the shared folder for checkpoints and job output.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,17 @@ def build_session(master: str = "local[*]", app: str = "caudal", **conf) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    The setting is read from the running session; it must be set (tests set one).
+    The setting is read from the running session. A local session without one (a
+    test or a laptop run) gets a fresh temporary folder; a cluster session must name
+    a shared folder, since executors on other machines cannot see a local one.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="caudal-checkpoints-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if sc._jsc.sc().getCheckpointDir().isEmpty():
