@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import cleaning, feed_health, history, quality
+from caudal.operators import cleaning, feed_health, history, quality, reports
 from caudal.sources import feed as feed_src
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
 from caudal.session import job_folder
@@ -317,3 +317,40 @@ def latest_site_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: providers and sites that appear, go or stay."""
     return history.provider_turnover(_site_rows(spark, tables_dir))
+
+
+# --- registry summaries ---------------------------------------------------------------
+
+def sites_by_department_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites and providers per run by department, class and legal nature, with subtotals."""
+    return reports.sites_by_department_class(_site_rows(spark, tables_dir))
+
+
+def sites_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites, providers, public and ESE sites per run and site municipality."""
+    return reports.sites_by_municipality(_site_rows(spark, tables_dir))
+
+
+def provider_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers per run ranked by their number of sites."""
+    return reports.provider_site_counts(_site_rows(spark, tables_dir))
+
+
+def approx_distinct_sites_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clean site codes per run and department."""
+    return reports.approx_distinct_sites_by_department(_site_rows(spark, tables_dir))
+
+
+def published_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes only published, only in the newest run, or in both with equal or other values."""
+    return reports.published_drift(read_table(spark, tables_dir, "published_sites"), _site_rows(spark, tables_dir))
+
+
+def late_cutoff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals whose cut-off is more than a month behind their run's usual cut-off."""
+    return reports.late_cutoff_rows(_site_rows(spark, tables_dir))
+
+
+def run_cutoff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: usual cut-off date, parsed, unparsable and missing cut-offs, and range."""
+    return reports.run_cutoff_summary(_site_rows(spark, tables_dir))
