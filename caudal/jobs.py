@@ -7,15 +7,20 @@ output folder from the session (see ``caudal.session.job_folder``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import cleaning, feed_health, history, quality, reports
+from caudal.operators import audit, cleaning, feed_health, history, quality, reports, sync
+from caudal.plans import load
+from caudal.sinks.store import TableStore
 from caudal.sources import feed as feed_src
+from caudal.sources import tables
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
 from caudal.session import job_folder
-from caudal.sources.tables import read_table
+from caudal.sources.tables import read_table, table_path
 
 
 def _site_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,3 +359,113 @@ def late_cutoff_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_cutoff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: usual cut-off date, parsed, unparsable and missing cut-offs, and range."""
     return reports.run_cutoff_summary(_site_rows(spark, tables_dir))
+
+
+# --- the audit log ----------------------------------------------------------------------
+
+def audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed loads with duration, clean rows, id gaps and days between loads."""
+    return audit.audit_history(read_table(spark, tables_dir, "etl_log"))
+
+
+def audit_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning messages of every audit row, split and with their figures."""
+    return audit.audit_log_messages(read_table(spark, tables_dir, "etl_log"))
+
+
+# --- stored tables and loads --------------------------------------------------------------
+#
+# Loads write to a new table store under the shared checkpoint folder; the landed
+# published table and audit log are registered there as the stored state, without
+# copying. Jobs that take a run load the newest landed run.
+
+def _store(spark: SparkSession, tables_dir: str, name: str, published_as: str | None = None, log: bool = False) -> TableStore:
+    store = TableStore(spark, job_folder(spark, name))
+    if published_as:
+        store.register(published_as, table_path(tables_dir, "published_sites"))
+    if log:
+        store.register("etl_log", table_path(tables_dir, "etl_log"))
+    return store
+
+
+def _newest_run(raw: DataFrame) -> int:
+    """The highest landed run id (one scalar to the driver)."""
+    return raw.agg(F.max("run_id")).first()[0]
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the stored published site table."""
+    return tables.table_scan(spark, tables_dir, "published_sites")
+
+
+def tables_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the published table equals the newest run's clean sites as a multiset."""
+    raw = _site_rows(spark, tables_dir)
+    right = load.clean_table(raw, _newest_run(raw), CONTRACT_COLUMNS)
+    return sync.tables_equal(read_table(spark, tables_dir, "published_sites"), right)
+
+
+def staging_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the raw and clean staging tables with the newest run's rows."""
+    raw = _site_rows(spark, tables_dir)
+    return load.staging_overwrite(_store(spark, tables_dir, "staging"), raw, _newest_run(raw))
+
+
+def rejects_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the rejects table with the newest run's rows that fail the no-key or
+    bad-email rule, with their reason."""
+    raw = _site_rows(spark, tables_dir)
+    rules = [quality.no_key_rule(), quality.bad_email_rule()]
+    return load.rejects_sink(_store(spark, tables_dir, "rejects"), raw, _newest_run(raw), rules)
+
+
+def merge_run_into_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the newest run's sites into the published table and publish the result."""
+    raw = _site_rows(spark, tables_dir)
+    store = _store(spark, tables_dir, "merge", published_as="datos_limpios")
+    return load.merge_run_into_published(store, raw, _newest_run(raw))
+
+
+def refresh_if_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace raw, clean and rejects tables of the newest run only where they changed:
+    the stored raw table is the previous run's, the stored clean one is the published
+    table and no rejects table is stored yet."""
+    raw = _site_rows(spark, tables_dir)
+    run = _newest_run(raw)
+    store = _store(spark, tables_dir, "refresh", published_as="datos_limpios")
+    previous = raw.filter(F.col("run_id") < run).agg(F.max("run_id")).first()[0]
+    if previous == run - 1:
+        store.commit(replace={"datos_crudos": store.stage("datos_crudos", load.raw_table(raw, previous, CONTRACT_COLUMNS))[0]})
+    new = load.raw_table(raw, run, CONTRACT_COLUMNS)
+    return load.refresh_if_changed(
+        store,
+        {
+            "datos_crudos": new,
+            "datos_limpios": load.clean_table(raw, run, CONTRACT_COLUMNS),
+            "rechazos": new.filter(F.lit(False)),
+        },
+    )
+
+
+def audit_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the newest run's audit row to the audit log and return it."""
+    raw = _site_rows(spark, tables_dir)
+    store = _store(spark, tables_dir, "audit", log=True)
+    now = datetime.now()
+    return load.audit_log_append(store, raw, _newest_run(raw), table_path(tables_dir, "site_rows"), now, now)
+
+
+def atomic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the newest run's raw, clean and rejects tables and audit row together."""
+    raw = _site_rows(spark, tables_dir)
+    store = _store(spark, tables_dir, "load", log=True)
+    return load.atomic_load(store, load.run_arrivals(raw, _newest_run(raw)), table_path(tables_dir, "site_rows"))
+
+
+def run_etl(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Load one feed run (the earliest by default) end to end and report its counts."""
+    feed = _feed(spark, tables_dir)
+    run = feed_src.first_run(feed) if run_id is None else run_id
+    store = _store(spark, tables_dir, "etl", log=True)
+    required = feed_health.contract_names(_contract(spark, tables_dir))
+    return load.run_etl(store, feed, run, required, table_path(tables_dir, "feed_pages"))

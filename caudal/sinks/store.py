@@ -100,6 +100,15 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
 
+    def discard(self, path: str) -> None:
+        """Delete a folder this store staged and never published."""
+        if not path.startswith(f"{self.root}/tables/"):
+            raise ValueError(f"{path} was not staged by this store")
+        published = {p for paths in self.manifest()["tables"].values() for p in paths}
+        if path in published:
+            raise ValueError(f"{path} is published")
+        self._fs(path).delete(self._Path(path), True)
+
     def commit(self, replace: dict | None = None, append: dict | None = None, retries: int = 3) -> dict:
         """Publish replaced tables and appended folders in one new manifest."""
         for _ in range(retries):
