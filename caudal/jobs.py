@@ -18,6 +18,8 @@ from caudal.plans import load
 from caudal.sinks.store import TableStore
 from caudal.sources import feed as feed_src
 from caudal.sources import tables
+from caudal.streaming import feed as feed_stream
+from caudal.streaming import sites as site_stream
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
 from caudal.session import job_folder
 from caudal.sources.tables import read_table, table_path
@@ -469,3 +471,48 @@ def run_etl(spark: SparkSession, tables_dir: str, run_id: int | None = None) ->
     store = _store(spark, tables_dir, "etl", log=True)
     required = feed_health.contract_names(_contract(spark, tables_dir))
     return load.run_etl(store, feed, run, required, table_path(tables_dir, "feed_pages"))
+
+
+# --- streams ------------------------------------------------------------------------------
+#
+# Each stream job runs its query over everything landed so far (an available-now
+# trigger), with its checkpoint and output in a new folder under the shared checkpoint
+# root, and returns the result read back from that output. Started with a processing-
+# time trigger instead, the same queries keep their output current as rows arrive.
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stream; state goes to RocksDB unless the session chose a
+    state store, since per-key state grows with the landed rows."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or "HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
+    return job_folder(spark, name)
+
+
+def stream_clean_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean site rows continuously; the result equals the batch cleaning of every run."""
+    folder = _stream_folder(spark, "stream-clean")
+    stream = tables.stream_table(spark, tables_dir, "site_rows")
+    site_stream.start_clean_sites(stream, f"{folder}/sites", f"{folder}/checkpoint").awaitTermination()
+    return site_stream.read_clean_sites(spark, f"{folder}/sites")
+
+
+def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-run arrivals, blank rows, distinct codes and duplicates of the landing stream."""
+    folder = _stream_folder(spark, "stream-counters")
+    stream = tables.stream_table(spark, tables_dir, "site_rows")
+    site_stream.start_run_counters(stream, f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+    return site_stream.read_run_counters(spark, f"{folder}/counts")
+
+
+def stream_land_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded site records of every accepted page of the fetch-attempt stream."""
+    folder = _stream_folder(spark, "stream-feed")
+    stream = tables.stream_table(spark, tables_dir, "feed_pages")
+    feed_stream.start_feed_landing(
+        stream, f"{folder}/records", f"{folder}/exhausted", f"{folder}/checkpoint", DATA_COLUMNS
+    ).awaitTermination()
+    return feed_stream.read_landed_records(spark, f"{folder}/records", DATA_COLUMNS)

@@ -8,8 +8,15 @@ from pathlib import Path
 PACKAGE_DIR = Path(__file__).resolve().parent
 
 
+# Jobs whose result another job's statement already states: the continuous cleaning
+# must end with exactly the rows of the batch cleaning.
+SAME_RESULT = {"stream_clean_sites": "clean_sites"}
+
+
 def load_oracles() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
+    found = {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
+    found.update({job: found[other] for job, other in SAME_RESULT.items() if other in found})
+    return found
 
 
 def run_oracle(sql: str, tables_dir: str, names=None):

@@ -31,3 +31,25 @@ def table_scan(spark: SparkSession, target: str, table: str, jdbc_options: dict
             reader = reader.option(k, v)
         return reader.load()
     return spark.read.parquet(table_path(target, table))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read landed table ``name`` as a stream of its Parquet files.
+
+    A table stored as a folder is followed as files are added to it; a table stored as
+    one file is read from its folder through a file-name filter. The schema is taken
+    from the files present, as a stream source needs it up front.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
