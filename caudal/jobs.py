@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
 from caudal.operators import audit, cleaning, feed_health, history, quality, reports, sync
-from caudal.plans import load
+from caudal.plans import landing, load
 from caudal.sinks.store import TableStore
 from caudal.sources import feed as feed_src
 from caudal.sources import tables
@@ -516,3 +516,24 @@ def stream_land_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, f"{folder}/records", f"{folder}/exhausted", f"{folder}/checkpoint", DATA_COLUMNS
     ).awaitTermination()
     return feed_stream.read_landed_records(spark, f"{folder}/records", DATA_COLUMNS)
+
+
+# --- landing the feed ----------------------------------------------------------------------
+
+def land_feed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every feed run that passes its checks as raw rows partitioned by run."""
+    store = TableStore(spark, job_folder(spark, "landing"))
+    required = feed_health.contract_names(_contract(spark, tables_dir))
+    landing.land_runs(store, _feed(spark, tables_dir), required)
+    return landing.read_landed(store, required)
+
+
+def resume_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed runs still missing from a landing folder and report every run.
+
+    A landing started in the same folder earlier, and stopped, is continued: runs it
+    committed are not landed again."""
+    store = TableStore(spark, job_folder(spark, "landing"))
+    required = feed_health.contract_names(_contract(spark, tables_dir))
+    status = landing.land_runs(store, _feed(spark, tables_dir), required)
+    return status.drop("cause")

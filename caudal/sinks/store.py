@@ -100,6 +100,12 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
 
+    def stage_partitioned(self, name: str, df: DataFrame, column: str) -> str:
+        """Write ``df`` partitioned by ``column`` to a new folder; nothing is published."""
+        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        df.write.partitionBy(column).parquet(path)
+        return path
+
     def discard(self, path: str) -> None:
         """Delete a folder this store staged and never published."""
         if not path.startswith(f"{self.root}/tables/"):
