@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import audit, cleaning, feed_health, history, quality, reports, sync
+from caudal.operators import audit, cleaning, entities, feed_health, history, quality, reports, sync
 from caudal.plans import landing, load
 from caudal.sinks.store import TableStore
 from caudal.sources import feed as feed_src
@@ -21,7 +21,7 @@ from caudal.sources import tables
 from caudal.streaming import feed as feed_stream
 from caudal.streaming import sites as site_stream
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
-from caudal.session import job_folder
+from caudal.session import checkpoint_root, job_folder
 from caudal.sources.tables import read_table, table_path
 
 
@@ -537,3 +537,18 @@ def resume_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     required = feed_health.contract_names(_contract(spark, tables_dir))
     status = landing.land_runs(store, _feed(spark, tables_dir), required)
     return status.drop("cause")
+
+
+def replay_published_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published table after merging every landed run into it in run order."""
+    store = _store(spark, tables_dir, "replay", published_as="datos_limpios")
+    return load.replay_published_history(store, _site_rows(spark, tables_dir))
+
+
+def provider_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider codes of the newest run grouped into legal entities through shared
+    identification numbers or emails."""
+    checkpoint_root(spark)
+    raw = _site_rows(spark, tables_dir)
+    newest = raw.filter(F.col("run_id") == F.lit(_newest_run(raw)))
+    return entities.provider_entities(newest)

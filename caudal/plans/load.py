@@ -204,3 +204,24 @@ def run_etl(store: TableStore, feed: DataFrame, run_id: int, required, fuente: s
         result,
         "rows_read bigint, rows_clean bigint, rows_inserted bigint, rows_updated bigint, rows_rejected bigint, elapsed_s double",
     )
+
+
+def replay_published_history(store: TableStore, raw: DataFrame, table: str = "datos_limpios", spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Merge every landed run, in run order, into the stored published table, writing
+    the table after each run. Rows carry ``last_action`` (their final merge's action)
+    and ``last_run`` (the run that last inserted or updated them).
+
+    Each merged table is written and read back before the next run, so every step
+    starts from stored rows and a run's plan never grows with the runs before it.
+    """
+    runs = [r[0] for r in raw.select("run_id").distinct().orderBy("run_id").collect()]
+    current = store.read(table).withColumn("last_run", F.lit(None).cast("long"))
+    for run in runs:
+        source = cleaning.site_records(run_arrivals(raw, run), spec=spec).select(*[F.col(q(c)) for c in CONTRACT_COLUMNS])
+        merged = sync.merge_into(current, source, CONTRACT_COLUMNS, spec.key, carry=["last_run"])
+        touched = F.col("_action").isin("inserted", "updated")
+        merged = merged.withColumn("last_run", F.when(touched, F.lit(run).cast("long")).otherwise(F.col("last_run")))
+        path, _ = store.stage(table, merged)
+        store.commit(replace={table: path})
+        current = store.spark.read.parquet(path)
+    return current.withColumnRenamed("_action", "last_action").select(*CONTRACT_COLUMNS, "last_action", "last_run")
