@@ -6,7 +6,7 @@ shift a wall-clock value (a daylight-saving gap would otherwise move 02:30 to 03
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.text import _col, collapse_whitespace
@@ -16,7 +16,6 @@ from caudal.functions.text import _col, collapse_whitespace
 DATETIME_TEXT_PATTERN = r"[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[APM]{2}"
 # Spark datetime pattern of the extracted text; month names parse in any case.
 DATETIME_TEXT_FORMAT = "MMM d yyyy h:mma"
-STANDARD_FORMAT = "%04d-%02d-%02d %02d:%02d:%02d"
 
 
 def extract_datetime_text(col) -> Column:
@@ -38,18 +37,34 @@ def parse_datetime(col, fmt: str = DATETIME_TEXT_FORMAT) -> Column:
 
 
 def format_datetime(col) -> Column:
-    """Write a timestamp as ``YYYY-MM-DD HH:MM:SS``; null stays null."""
-    ts = _col(col)
-    return F.when(
-        ts.isNotNull(),
-        F.format_string(
-            STANDARD_FORMAT,
-            F.year(ts), F.month(ts), F.dayofmonth(ts),
-            F.hour(ts), F.minute(ts), F.second(ts),
-        ),
-    )
+    """Write a timestamp as ``YYYY-MM-DD HH:MM:SS``; null stays null.
+
+    The text of a ``TIMESTAMP_NTZ`` is its wall-clock value whatever the session zone;
+    the first 19 characters are the date and time to the second for years 0 to 9999.
+    The value is referenced once, so an expensive argument is evaluated once.
+    """
+    return F.substring(_col(col).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def standardize_datetime(col) -> Column:
-    """Extract, parse and format in one expression; text without a valid date gives null."""
+    """Extract, parse and format in one expression; text without a valid date gives null.
+
+    The extracted text feeds both the validity check and the parse; on whole tables
+    prefer ``with_standard_datetime``, which extracts it once per row.
+    """
     return format_datetime(parse_datetime(extract_datetime_text(col)))
+
+
+def with_standard_datetime(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` with column ``target`` set to the standardized date-time of ``source``.
+
+    The extracted text is its own projection, which Spark keeps apart from the parse
+    because the parse uses it twice; the regular expressions then run once per row.
+    """
+    text = "__cut_off_text"
+    src = F.col("`" + source.replace("`", "``") + "`")
+    return (
+        df.withColumn(text, extract_datetime_text(src.cast("string")))
+        .withColumn(target, format_datetime(parse_datetime(F.col(text))))
+        .drop(text)
+    )

@@ -43,7 +43,7 @@ def remove_symbols(col, keep_unicode: bool = False) -> Column:
     ``keep_unicode`` keeps letters, marks and digits of any script.
     """
     keep = UNICODE_ALNUM if keep_unicode else ASCII_ALNUM
-    return F.regexp_replace(_col(col), f"[^{keep}{WHITESPACE}]", "")
+    return F.regexp_replace(_col(col), f"[^{keep}{WHITESPACE}]+", "")
 
 
 def collapse_whitespace(col) -> Column:

@@ -60,11 +60,8 @@ def fill_contact_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standardize_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arrival's cut-off text next to its standard date-time string."""
     rows = _arrival_values(spark, tables_dir, "fecha_corte_reps")
-    return rows.select(
-        "run_id", "_seq",
-        F.col("fecha_corte_reps").alias("cut_off_raw"),
-        dates.standardize_datetime("fecha_corte_reps").alias("fecha_corte_reps"),
-    )
+    pairs = rows.select("run_id", "_seq", F.col("fecha_corte_reps").alias("cut_off_raw"))
+    return dates.with_standard_datetime(pairs, "cut_off_raw", "fecha_corte_reps")
 
 
 def to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,10 +114,8 @@ def parse_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parsed cut-off timestamp written as YYYY-MM-DD HH:MM:SS."""
     rows = _arrival_values(spark, tables_dir, "fecha_corte_reps")
-    parsed = rows.select(
-        "run_id", "_seq",
-        dates.parse_datetime(dates.extract_datetime_text("fecha_corte_reps")).alias("cut_off_at"),
-    )
+    extracted = rows.select("run_id", "_seq", dates.extract_datetime_text("fecha_corte_reps").alias("_text"))
+    parsed = extracted.select("run_id", "_seq", dates.parse_datetime("_text").alias("cut_off_at"))
     return parsed.withColumn("fecha_corte_reps", dates.format_datetime("cut_off_at"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from caudal.functions.dates import standardize_datetime as standardize_datetime_col
+from caudal.functions.dates import with_standard_datetime
 from caudal.functions.text import scrub_text
 from caudal.spec import REGISTRY, RUN_COLUMN, SEQ_COLUMN, SiteSpec
 
@@ -86,7 +86,7 @@ def standardize_datetime(df: DataFrame, col: str | None = None, spec: SiteSpec =
     col = spec.date if col is None else col
     if not col or col not in df.columns:
         return df
-    return df.withColumn(col, standardize_datetime_col(F.col(q(col)).cast("string")))
+    return with_standard_datetime(df, col, col)
 
 
 def clean_columns(df: DataFrame, spec: SiteSpec = REGISTRY, keep_unicode: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.dates import standardize_datetime as standardize_datetime_col
+from caudal.functions.dates import with_standard_datetime
 from caudal.operators.cleaning import all_null, arrivals, clean_sites, q, site_records
 from caudal.spec import CONTENT_COLUMNS, DATE_COLUMN, KEY_COLUMN, REGISTRY, SiteSpec
 
@@ -125,13 +125,10 @@ def cutoffs(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     """Non-blank arrivals with the raw cut-off text and its standardized form ``cut_off``."""
     rows = arrivals(raw)
     data = spec.data_columns(rows.columns)
-    return rows.filter(~all_null(rows, data)).select(
-        "run_id",
-        "_seq",
-        CODE,
-        F.col(q(DATE_COLUMN)).cast("string").alias("_raw_cut_off"),
-        standardize_datetime_col(F.col(q(DATE_COLUMN)).cast("string")).alias("cut_off"),
+    kept = rows.filter(~all_null(rows, data)).select(
+        "run_id", "_seq", CODE, F.col(q(DATE_COLUMN)).cast("string").alias("_raw_cut_off")
     )
+    return with_standard_datetime(kept, "_raw_cut_off", "cut_off")
 
 
 def run_cut_offs(rows: DataFrame) -> DataFrame:
