@@ -91,10 +91,11 @@ def audit_row(
 ) -> DataFrame:
     """The audit row of one run's load: figures of ``run_report`` and the messages of
     ``transformation_log`` for the rows of ``raw_run``, with the next log id."""
-    report = quality.run_report(raw_run, spec)
-    text = quality.transformation_log(raw_run, spec).groupBy("run_id").agg(F.first("log_text").alias("errores"))
+    counts = quality.run_counts(raw_run, spec)
+    report = quality.run_report(raw_run, spec, counts=counts)
+    text = quality.transformation_log(raw_run, spec, counts=counts).select("run_id", F.col("log_text").alias("errores"))
     ident = 1 if log is None else log.agg(next_id(log)).first()[0]
-    return report.join(text, "run_id").select(
+    return report.join(text.dropDuplicates(["run_id"]), "run_id").select(
         F.lit(ident).cast("long").alias("id"),
         _wall_clock(started).alias("fecha_inicio"),
         _wall_clock(finished).alias("fecha_fin"),

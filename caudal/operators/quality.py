@@ -138,9 +138,10 @@ def run_counts(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     )
 
 
-def transformation_log(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per run the ordered cleaning messages and their '; '-joined text."""
-    counts = run_counts(raw, spec)
+def transformation_log(raw: DataFrame, spec: SiteSpec = REGISTRY, counts: DataFrame | None = None) -> DataFrame:
+    """Per run the ordered cleaning messages and their '; '-joined text (``counts``, when
+    given, are the ``run_counts`` of ``raw``)."""
+    counts = run_counts(raw, spec) if counts is None else counts
     msgs = [
         F.format_string("null cells: %d, blank rows dropped: %d", "null_cells", "blank_rows"),
         F.format_string("duplicates dropped: %d", "duplicates"),
@@ -155,13 +156,16 @@ def transformation_log(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     ).select("run_id", (F.col("pos") + 1).cast("int").alias("step"), "message", "log_text")
 
 
-def run_report(raw: DataFrame, spec: SiteSpec = REGISTRY, rejected: DataFrame | None = None) -> DataFrame:
+def run_report(
+    raw: DataFrame, spec: SiteSpec = REGISTRY, rejected: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Per run the load figures: read, clean, inserted (raw plus clean), updated, rejected.
 
     Clean rows equal the raw-code groups of non-blank arrivals, since cleaning keeps
-    one row per group; no row is scrubbed away.
+    one row per group; no row is scrubbed away. ``counts``, when given, are the
+    ``run_counts`` of ``raw``.
     """
-    counts = run_counts(raw, spec)
+    counts = run_counts(raw, spec) if counts is None else counts
     return counts.select(
         "run_id",
         F.col("arrivals").alias("rows_read"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,14 +167,15 @@ def atomic_load(
     return store.spark.createDataFrame(figures, "table_name string, rows bigint")
 
 
-def feed_run_rows(feed: DataFrame, run_id: int, required) -> DataFrame:
+def feed_run_rows(feed: DataFrame, run_id: int, required, records: DataFrame | None = None) -> DataFrame:
     """The raw rows of one feed run, checked before anything is written: every page was
     fetched, there is at least one record, and every required column occurs.
 
     The checks run as one aggregation over the decoded records; only the key names and
-    the record count reach the driver.
+    the record count reach the driver. ``records`` may hold the run's decoded records
+    already (for instance persisted, so the pages are parsed once).
     """
-    records = feed_src.run_records(feed, run_id)
+    records = feed_src.run_records(feed, run_id) if records is None else records
     columns = feed_src.discover_columns(records)
     names = feed_src.ordered_keys(columns, required)
     if not names and records.isEmpty():
@@ -188,13 +190,18 @@ def run_etl(store: TableStore, feed: DataFrame, run_id: int, required, fuente: s
     """Load one feed run end to end and report rows read, clean, inserted, updated,
     rejected and the elapsed seconds.
 
-    The raw rows are written once to a folder of their own and read back, so parsing
-    the pages happens once and cleaning and the audit row start from stored rows.
+    The decoded records are persisted while the columns are checked and the raw rows
+    written, so the pages are parsed once; the raw rows are then read back from their
+    own folder, so cleaning and the audit row start from stored rows.
     """
     start = time.perf_counter()
     started = datetime.now()
-    raw = feed_run_rows(feed, run_id, required)
-    raw_path, rows_read = store.stage("_landed", raw)
+    records = feed_src.run_records(feed, run_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        raw = feed_run_rows(feed, run_id, required, records)
+        raw_path, rows_read = store.stage("_landed", raw)
+    finally:
+        records.unpersist()
     landed = store.spark.read.parquet(raw_path)
     figures = dict(atomic_load(store, landed, fuente, started=started, spec=spec).collect())
     store.discard(raw_path)
@@ -217,7 +224,9 @@ def replay_published_history(store: TableStore, raw: DataFrame, table: str = "da
     runs = [r[0] for r in raw.select("run_id").distinct().orderBy("run_id").collect()]
     current = store.read(table).withColumn("last_run", F.lit(None).cast("long"))
     for run in runs:
+        # The merge reads its source three times; a checkpoint computes it once.
         source = cleaning.site_records(run_arrivals(raw, run), spec=spec).select(*[F.col(q(c)) for c in CONTRACT_COLUMNS])
+        source = source.checkpoint()
         merged = sync.merge_into(current, source, CONTRACT_COLUMNS, spec.key, carry=["last_run"])
         touched = F.col("_action").isin("inserted", "updated")
         merged = merged.withColumn("last_run", F.when(touched, F.lit(run).cast("long")).otherwise(F.col("last_run")))
