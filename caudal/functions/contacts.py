@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from caudal.functions.text import WHITESPACE, _col, collapse_whitespace, is_blank_text, strip_whitespace
 
 
-def email_status(col) -> Column:
+def email_status(col, stripped=None) -> Column:
     """'missing', 'multiple', 'invalid' or 'valid' for a raw email text.
 
     Valid means, after stripping the ends: exactly one '@', a non-empty local part,
     a domain with a '.' that has characters on both sides, and no inner white space.
+    ``stripped``, when given, is a column already holding the stripped text, which
+    spares re-running the strip in every branch.
     """
     raw = _col(col)
-    s = strip_whitespace(raw)
+    s = strip_whitespace(raw) if stripped is None else _col(stripped)
     at_count = F.length(s) - F.length(F.replace(s, F.lit("@"), F.lit("")))
     local = F.substring_index(s, "@", 1)
     domain = F.substring_index(s, "@", -1)
@@ -33,9 +35,14 @@ def email_status(col) -> Column:
     )
 
 
-def normalized_email(col) -> Column:
-    """Lower-case stripped address when the value is one valid email, else null."""
-    return F.when(email_status(col) == "valid", F.lower(strip_whitespace(_col(col))))
+def normalized_email(col, stripped=None, status=None) -> Column:
+    """Lower-case stripped address when the value is one valid email, else null.
+
+    ``stripped`` and ``status`` may name columns already holding the stripped text and
+    its ``email_status``."""
+    s = strip_whitespace(_col(col)) if stripped is None else _col(stripped)
+    st = email_status(col, s) if status is None else _col(status)
+    return F.when(st == "valid", F.lower(s))
 
 
 def _digits(col) -> Column:

@@ -334,10 +334,12 @@ def split_rejects(df: DataFrame, rules=()) -> tuple[DataFrame, DataFrame]:
 def email_validity(raw: DataFrame, cols=("email_prestador", "email_sede")) -> DataFrame:
     """Per arrival and email column: status and the normalized address when valid."""
     cells = _unpivot(arrivals(raw.select("run_id", "_seq", *cols)), ["run_id", "_seq"], cols, value="raw_value")
-    return cells.select(
-        "run_id", "_seq", "column_name", "raw_value",
-        email_status("raw_value").alias("status"),
-        normalized_email("raw_value").alias("normalized"),
+    # Stripped text and status are projections of their own, so each runs once per cell.
+    stripped = cells.withColumn("_stripped", strip_whitespace("raw_value"))
+    rated = stripped.withColumn("status", email_status("raw_value", "_stripped"))
+    return rated.select(
+        "run_id", "_seq", "column_name", "raw_value", "status",
+        normalized_email("raw_value", "_stripped", "status").alias("normalized"),
     )
 
 
