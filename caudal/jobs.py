@@ -547,3 +547,8 @@ def provider_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFram
     raw = _site_rows(spark, tables_dir)
     newest = raw.filter(F.col("run_id") == F.lit(_newest_run(raw)))
     return entities.provider_entities(newest)
+
+
+def contact_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails and phone numbers shared by several providers in a run."""
+    return quality.contact_reuse(_site_rows(spark, tables_dir))

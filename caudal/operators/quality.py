@@ -392,3 +392,33 @@ def municipality_code_normalization(raw: DataFrame, spec: SiteSpec = REGISTRY) -
         F.array_sort(F.array_distinct(F.collect_list("name"))).alias("names"),
         F.sum("n").cast("long").alias("rows"),
     )
+
+
+def contact_reuse(raw: DataFrame, min_providers: int = 2, min_phone_digits: int = 7, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Per run: normalized emails and dialable phone numbers that several provider codes
+    share, with how many providers, sites and rows use each; placeholders such as a
+    switchboard number or a generic address show up here before they link entities.
+
+    One aggregation on (run, kind, value); its distinct counts are reduced map-side, so a
+    placeholder used by a third of all rows reaches the shuffle as its distinct codes.
+    """
+    rows = arrivals(drop_blank_rows(raw, spec=spec))
+    provider = strip_whitespace("codigoprestador")
+    site = strip_whitespace(spec.key)
+    values = []
+    for col in ("email_prestador", "email_sede"):
+        values.append(F.struct(F.lit("email").alias("kind"), normalized_email(col).alias("value")))
+    for col in ("telefonoprestador", "t_lefonosede"):
+        number = phone_number(col)
+        values.append(F.struct(F.lit("phone").alias("kind"), F.when(F.length(number) >= min_phone_digits, number).alias("value")))
+    cells = rows.select("run_id", provider.alias("_provider"), site.alias("_site"), F.explode(F.array(*values)).alias("c"))
+    used = cells.filter(F.col("c.value").isNotNull() & F.col("_provider").isNotNull() & (F.col("_provider") != ""))
+    return (
+        used.groupBy("run_id", F.col("c.kind").alias("contact_kind"), F.col("c.value").alias("contact_value"))
+        .agg(
+            F.countDistinct("_provider").alias("providers"),
+            F.countDistinct("_site").alias("sites"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .filter(F.col("providers") >= min_providers)
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from caudal import jobs
-from caudal.operators import audit, cleaning, reports
+from caudal.operators import audit, cleaning, quality, reports
 from caudal.sources.tables import read_table
 from tests.rows import site_frame, site_row
 
@@ -93,3 +93,19 @@ def test_department_rollup_levels_add_up(spark, sf001):
     assert per_level["detail"] == per_level["department"] == per_level["run"]
     sites = cleaning.site_records(read_table(spark, sf001, "site_rows")).count()
     assert per_level["run"] == sites
+
+
+def test_contact_reuse_counts_distinct_providers(spark):
+    # Made-up contacts: one switchboard number and one address reused across providers.
+    rows = [
+        site_row(1, 0, codigoprestador="P1", codigohabilitacionsede="S1", email_prestador="Info@X.co", telefonoprestador="604 555 1000"),
+        site_row(1, 1, codigoprestador="P2", codigohabilitacionsede="S2", email_prestador=" info@x.co", t_lefonosede="+57 604 555 1000"),
+        site_row(1, 2, codigoprestador="P2", codigohabilitacionsede="S3", email_prestador="info@x.co"),
+        site_row(1, 2, codigoprestador="P2", codigohabilitacionsede="S3", email_prestador="info@x.co"),  # landed copy
+        site_row(1, 3, codigoprestador="P3", codigohabilitacionsede="S4", email_prestador="not-an-email", telefonoprestador="12345"),
+        site_row(1, 4, codigoprestador="P4", codigohabilitacionsede="S5", telefonoprestador="12345"),  # too short
+        site_row(1, 5, codigoprestador="", codigohabilitacionsede="S6", email_prestador="info@x.co"),  # no provider
+        site_row(1, 6),  # blank row
+    ]
+    got = {(r.contact_kind, r.contact_value): (r.providers, r.sites, r.rows) for r in quality.contact_reuse(site_frame(spark, rows)).collect()}
+    assert got == {("email", "info@x.co"): (2, 3, 3), ("phone", "6045551000"): (2, 2, 2)}
