@@ -57,15 +57,25 @@ def phone_extension(col) -> Column:
     return F.when(pos > 0, F.nullif(_digits(tail), F.lit("")))
 
 
-def phone_number(col) -> Column:
-    """Dialable digits before any extension, dropping a leading 57 country code."""
+def phone_head_digits(col) -> Column:
+    """Digits of a phone text before any case-insensitive 'ext'."""
     c = _col(col)
     pos = F.instr(F.lower(c), "ext")
-    head = F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c)
-    d = _digits(head)
-    return F.when(
-        (F.length(d) == 12) & d.startswith("57"), F.substring(d, 3, 10)
-    ).otherwise(d)
+    return _digits(F.when(pos > 0, F.substring(c, F.lit(1), pos - 1)).otherwise(c))
+
+
+def dialable(digits) -> Column:
+    """Phone digits without a leading 57 country code on a 12-digit number."""
+    d = _col(digits)
+    return F.when((F.length(d) == 12) & d.startswith("57"), F.substring(d, 3, 10)).otherwise(d)
+
+
+def phone_number(col) -> Column:
+    """Dialable digits before any extension, dropping a leading 57 country code.
+
+    The digits are used three times; on whole tables project ``phone_head_digits``
+    first and apply ``dialable`` to it, so the replacement runs once per value."""
+    return dialable(phone_head_digits(col))
 
 
 def normalized_identification(col) -> Column:

@@ -18,6 +18,8 @@ from caudal.functions.contacts import (
     normalized_municipality_code,
     normalized_place_name,
     phone_extension,
+    dialable,
+    phone_head_digits,
     phone_number,
 )
 from caudal.functions.text import WHITESPACE, has_non_ascii, is_blank_text, strip_whitespace
@@ -346,9 +348,10 @@ def email_validity(raw: DataFrame, cols=("email_prestador", "email_sede")) -> Da
 def phone_normalization(raw: DataFrame, cols=("telefonoprestador", "t_lefonosede")) -> DataFrame:
     """Per arrival and phone column with a value: dialable number, extension and length."""
     cells = _unpivot(arrivals(raw.select("run_id", "_seq", *cols)), ["run_id", "_seq"], cols, value="raw_value")
-    out = cells.filter(F.col("raw_value").isNotNull()).select(
+    present = cells.filter(F.col("raw_value").isNotNull()).withColumn("_digits", phone_head_digits("raw_value"))
+    out = present.select(
         "run_id", "_seq", "column_name", "raw_value",
-        phone_number("raw_value").alias("number"),
+        dialable("_digits").alias("number"),
         phone_extension("raw_value").alias("extension"),
     )
     return out.withColumn("digits", F.length("number").cast("int"))
@@ -403,15 +406,21 @@ def contact_reuse(raw: DataFrame, min_providers: int = 2, min_phone_digits: int
     placeholder used by a third of all rows reaches the shuffle as its distinct codes.
     """
     rows = arrivals(drop_blank_rows(raw, spec=spec))
-    provider = strip_whitespace("codigoprestador")
-    site = strip_whitespace(spec.key)
-    values = []
-    for col in ("email_prestador", "email_sede"):
-        values.append(F.struct(F.lit("email").alias("kind"), normalized_email(col).alias("value")))
-    for col in ("telefonoprestador", "t_lefonosede"):
-        number = phone_number(col)
-        values.append(F.struct(F.lit("phone").alias("kind"), F.when(F.length(number) >= min_phone_digits, number).alias("value")))
-    cells = rows.select("run_id", provider.alias("_provider"), site.alias("_site"), F.explode(F.array(*values)).alias("c"))
+    emails, phones = ("email_prestador", "email_sede"), ("telefonoprestador", "t_lefonosede")
+    # Each normalized value is its own projection, so every rule runs once per cell.
+    normalized = rows.select(
+        "run_id",
+        strip_whitespace("codigoprestador").alias("_provider"),
+        strip_whitespace(spec.key).alias("_site"),
+        *[normalized_email(c).alias(f"_e{i}") for i, c in enumerate(emails)],
+        *[phone_head_digits(c).alias(f"_d{i}") for i, c in enumerate(phones)],
+    ).select("*", *[dialable(f"_d{i}").alias(f"_p{i}") for i in range(len(phones))])
+    values = [F.struct(F.lit("email").alias("kind"), F.col(f"_e{i}").alias("value")) for i in range(len(emails))]
+    values += [
+        F.struct(F.lit("phone").alias("kind"), F.when(F.length(f"_p{i}") >= min_phone_digits, F.col(f"_p{i}")).alias("value"))
+        for i in range(len(phones))
+    ]
+    cells = normalized.select("run_id", "_provider", "_site", F.explode(F.array(*values)).alias("c"))
     used = cells.filter(F.col("c.value").isNotNull() & F.col("_provider").isNotNull() & (F.col("_provider") != ""))
     return (
         used.groupBy("run_id", F.col("c.kind").alias("contact_kind"), F.col("c.value").alias("contact_value"))
