@@ -552,3 +552,8 @@ def provider_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFram
 def contact_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emails and phone numbers shared by several providers in a run."""
     return quality.contact_reuse(_site_rows(spark, tables_dir))
+
+
+def department_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department names that disagree with the department prefix of site municipality codes."""
+    return quality.department_code_conflicts(_site_rows(spark, tables_dir))

@@ -431,3 +431,33 @@ def contact_reuse(raw: DataFrame, min_providers: int = 2, min_phone_digits: int
         )
         .filter(F.col("providers") >= min_providers)
     )
+
+
+def department_code_conflicts(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Per run, department prefix (the first two digits of the restored municipality
+    code) and department name: the non-blank site rows naming it, their share of the
+    prefix, and whether it is the prefix's usual name (most rows, then smallest name).
+    Prefixes with one name are left out; the rest point at a wrong code or name.
+
+    Two aggregations and a join of per-prefix figures, each a handful of rows per run.
+    """
+    rows = arrivals(drop_blank_rows(raw, spec=spec).select("run_id", "_seq", "municipiosede", "departamentodededesc"))
+    coded = rows.select(
+        "run_id",
+        F.substring(normalized_municipality_code("municipiosede"), 1, 2).alias("department_prefix"),
+        normalized_place_name("departamentodededesc").alias("department_name"),
+    ).filter(F.col("department_prefix").isNotNull() & F.col("department_name").isNotNull())
+    per_name = coded.groupBy("run_id", "department_prefix", "department_name").agg(F.count(F.lit(1)).alias("rows"))
+    per_prefix = per_name.groupBy("run_id", "department_prefix").agg(
+        F.sum("rows").alias("_total"),
+        F.count(F.lit(1)).alias("_names"),
+        F.min(F.struct((-F.col("rows")).alias("_neg_rows"), F.col("department_name"))).alias("_top"),
+    )
+    return (
+        per_name.join(per_prefix.filter(F.col("_names") > 1), ["run_id", "department_prefix"])
+        .select(
+            "run_id", "department_prefix", "department_name", "rows",
+            (F.col("rows") / F.col("_total")).alias("share"),
+            (F.col("department_name") == F.col("_top.department_name")).alias("usual_name"),
+        )
+    )

@@ -109,3 +109,25 @@ def test_contact_reuse_counts_distinct_providers(spark):
     ]
     got = {(r.contact_kind, r.contact_value): (r.providers, r.sites, r.rows) for r in quality.contact_reuse(site_frame(spark, rows)).collect()}
     assert got == {("email", "info@x.co"): (2, 3, 3), ("phone", "6045551000"): (2, 2, 2)}
+
+
+def test_department_code_conflicts_mark_usual_name(spark):
+    # Made-up municipality codes and department names; prefix 05 has a stray name.
+    rows = [
+        site_row(1, 0, municipiosede="5001", departamentodededesc="Antioquia"),
+        site_row(1, 1, municipiosede="05001.0", departamentodededesc=" antioquia "),
+        site_row(1, 2, municipiosede="05088", departamentodededesc="Bolivar"),
+        site_row(1, 3, municipiosede="11001", departamentodededesc="Bogota"),
+        site_row(1, 4, municipiosede="x", departamentodededesc="Bolivar"),  # no usable code
+        site_row(1, 4, municipiosede="x", departamentodededesc="Bolivar"),  # landed copy
+        site_row(1, 5, municipiosede="13001", departamentodededesc="Bolivar"),
+        site_row(1, 6, municipiosede="13002", departamentodededesc="Sucre"),  # a tie: smaller name is usual
+    ]
+    got = {(r.department_prefix, r.department_name): (r.rows, round(r.share, 3), r.usual_name)
+           for r in quality.department_code_conflicts(site_frame(spark, rows)).collect()}
+    assert got == {
+        ("05", "ANTIOQUIA"): (2, 0.667, True),
+        ("05", "BOLIVAR"): (1, 0.333, False),
+        ("13", "BOLIVAR"): (1, 0.5, True),
+        ("13", "SUCRE"): (1, 0.5, False),
+    }
