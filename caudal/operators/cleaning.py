@@ -23,9 +23,17 @@ def q(name: str) -> str:
 
 
 def arrivals(df: DataFrame, keys=(RUN_COLUMN, SEQ_COLUMN)) -> DataFrame:
-    """One row per arrival: landed copies that share ``(run_id, _seq)`` are identical."""
+    """One row per arrival: landed copies that share ``(run_id, _seq)`` are identical.
+
+    ``row_number() == 1`` over the arrival key keeps one copy; Spark cuts every key to
+    one row per map task before the shuffle, so an arrival landed many times over is
+    exchanged once per task, and no sort-based aggregate over the text columns runs.
+    """
     present = [k for k in keys if k in df.columns]
-    return df.dropDuplicates(present) if present else df
+    if not present:
+        return df
+    w = Window.partitionBy(*[F.col(q(k)) for k in present]).orderBy(*[F.col(q(k)) for k in present])
+    return df.withColumn("_arrival", F.row_number().over(w)).filter(F.col("_arrival") == 1).drop("_arrival")
 
 
 def all_null(df: DataFrame, cols) -> "F.Column":
