@@ -128,26 +128,46 @@ def latest_site_snapshot(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame
     )
 
 
+def run_turnover(items: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+    """Per run position: keys new in it (absent from the previous run), kept from the
+    previous run, and gone (in the previous run, absent from it).
+
+    ``items`` holds one row per (run_id, key). One window per key over its runs finds
+    the run before and after each appearance; a key holds at most one row per run, so
+    no window partition is large however often a key occurs.
+    """
+    positions = F.broadcast(runs.select("run_id", "run_index"))
+    indexed = items.join(positions, "run_id").select(F.col(q(key)).alias("_key"), "run_index").filter(
+        F.col("_key").isNotNull()
+    )
+    w = Window.partitionBy("_key").orderBy("run_index")
+    flagged = indexed.select(
+        "run_index",
+        F.coalesce(F.lag("run_index").over(w) == F.col("run_index") - 1, F.lit(False)).alias("_kept"),
+        F.coalesce(F.lead("run_index").over(w) != F.col("run_index") + 1, F.lit(True)).alias("_leaves"),
+    )
+    present = flagged.groupBy("run_index").agg(
+        F.count_if(~F.col("_kept")).alias("new"), F.count_if(F.col("_kept")).alias("kept")
+    )
+    gone = flagged.filter(F.col("_leaves")).groupBy((F.col("run_index") + 1).alias("run_index")).agg(
+        F.count(F.lit(1)).alias("gone")
+    )
+    return present.join(gone, "run_index", "full_outer")
+
+
 def provider_turnover(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per run after the first: providers and sites that appear, go or stay."""
+    """Per run after the first: providers and sites that appear, go or stay.
+
+    A run's providers are the distinct provider codes of its clean sites; a missing
+    provider code is not counted as a provider.
+    """
     runs = run_sequence(raw)
     sites = run_sites(raw, spec).select("run_id", CODE, "codigoprestador")
-
-    def compare(items: DataFrame, key: str) -> DataFrame:
-        later = items.join(runs.filter(F.col("prev_run").isNotNull()).select("run_id"), "run_id", "left_semi")
-        prev = _shift_to_next(items, runs)
-        both = later.withColumn("_n", F.lit(1)).join(prev.withColumn("_o", F.lit(1)), ["run_id", key], "full_outer")
-        return both.groupBy("run_id").agg(
-            F.count_if(F.col("_o").isNull()).alias("new"),
-            F.count_if(F.col("_n").isNull()).alias("gone"),
-            F.count_if(F.col("_o").isNotNull() & F.col("_n").isNotNull()).alias("kept"),
-        )
-
-    providers = compare(sites.select("run_id", "codigoprestador").distinct(), "codigoprestador")
-    codes = compare(sites.select("run_id", CODE), CODE)
-    after_first = runs.filter(F.col("prev_run").isNotNull()).select("run_id")
-    return after_first.join(providers, "run_id", "left").join(
-        codes.select("run_id", F.col("new").alias("new_sites"), F.col("gone").alias("closed_sites")), "run_id", "left"
+    providers = run_turnover(sites.select("run_id", "codigoprestador").distinct(), "codigoprestador", runs)
+    codes = run_turnover(sites.select("run_id", CODE), CODE, runs)
+    after_first = F.broadcast(runs.filter(F.col("prev_run").isNotNull()).select("run_id", "run_index"))
+    return after_first.join(providers, "run_index", "left").join(
+        codes.select("run_index", F.col("new").alias("new_sites"), F.col("gone").alias("closed_sites")), "run_index", "left"
     ).select(
         "run_id",
         *[F.coalesce(F.col(a), F.lit(0)).cast("long").alias(b) for a, b in (

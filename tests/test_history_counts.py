@@ -117,3 +117,24 @@ def test_contact_changes_compare_cleaned_contacts(spark, sf001):
                     expected.add((run, code, c, o, n))
     got = {tuple(r) for r in jobs.contact_changes(spark, sf001).select("run_id", CODE, "column_name", "old_value", "new_value").collect()}
     assert got == expected
+
+
+def _turnover_expected(by_run: dict[int, dict[str, tuple]]) -> set[tuple]:
+    prov = CONTRACT_COLUMNS.index("codigoprestador")
+    runs = sorted(by_run)
+    expected = set()
+    for prev, run in zip(runs, runs[1:]):
+        old, new = by_run[prev], by_run[run]
+        p_old = {r[prov] for r in old.values() if r[prov] is not None}
+        p_new = {r[prov] for r in new.values() if r[prov] is not None}
+        expected.add((
+            run, len(p_new - p_old), len(p_old - p_new), len(p_new & p_old),
+            len(set(new) - set(old)), len(set(old) - set(new)),
+        ))
+    return expected
+
+
+def test_provider_turnover_matches_python(spark, sf001, data_root):
+    for tables in (sf001, f"{data_root}/odd"):
+        got = {tuple(r) for r in jobs.provider_turnover(spark, tables).collect()}
+        assert got == _turnover_expected(_sites_by_run(spark, tables))
