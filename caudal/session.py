@@ -6,6 +6,7 @@ make that explicit and find the shared folder for checkpoints and job output.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -54,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint root for one job run's own output."""
     return f"{checkpoint_root(spark)}/caudal-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session's own process found it.
+
+    Workers on the same machine, or on machines with the package at the same place, need
+    nothing else; other clusters get the package with ``--py-files``.
+    """
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if here not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [here, known]))
