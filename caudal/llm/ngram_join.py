@@ -35,6 +35,7 @@ BATCH_CHARS = 4_000_000
 # Ids of candidate documents are broadcast up to this many (under 30 MB).
 MAX_BROADCAST_IDS = 500_000
 NOBODY = np.iinfo(np.int64).min
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it spreads ids over the high bits
 
 
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -68,7 +69,8 @@ def lone_shingles(docs: DataFrame, n_shingles: int) -> DataFrame:
 
     Shingles travel by ranges of their hash, packed to five bytes each. What several
     documents of one batch share travels once and without an owner, so that a shingle of
-    very many documents makes no large group.
+    very many documents makes no large group. The counts travel packed as well, by
+    ranges of a hash of the document.
     """
     bits = max(4, int(np.ceil(np.log2(max(1, n_shingles / BUCKET_SHINGLES)))))
 
@@ -98,11 +100,21 @@ def lone_shingles(docs: DataFrame, n_shingles: int) -> DataFrame:
         _, first, times = np.unique(short.view("<u8").ravel(), return_index=True, return_counts=True)
         lone = owner[first[times == 1]]
         ids, counts = np.unique(lone[lone != NOBODY], return_counts=True)
-        return pd.DataFrame({"doc_id": ids, "lone": counts})
+        part = ((ids.astype(np.uint64) * SPREAD) >> np.uint64(64 - bits)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        return pd.DataFrame({
+            "part": parts, "ids": [x.tobytes() for x in np.split(ids[order], starts[1:])][:len(parts)],
+            "counts": [x.astype("<u4").tobytes() for x in np.split(counts[order], starts[1:])][:len(parts)]})
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, place = np.unique(np.frombuffer(b"".join(rows["ids"]), dtype=np.int64), return_inverse=True)
+        counts = np.frombuffer(b"".join(rows["counts"]), dtype="<u4")
+        return pd.DataFrame({"doc_id": ids, "lone": np.bincount(place, counts, len(ids)).astype(np.int64)})
 
     packed = docs.mapInPandas(pack, "bucket int, shingles binary, owners binary, counts binary")
-    return (packed.groupBy("bucket").applyInPandas(count, "doc_id long, lone long")
-            .groupBy("doc_id").agg(F.sum("lone").alias("lone")))
+    counted = packed.groupBy("bucket").applyInPandas(count, "part int, ids binary, counts binary")
+    return counted.groupBy("part").applyInPandas(total, "doc_id long, lone long")
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
