@@ -31,6 +31,12 @@ def _wall_clock(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _seconds(span: Column) -> Column:
+    """An interval of local time in seconds, whatever the session's time zone."""
+    part = lambda field: F.extract(F.lit(field), span).cast("double")
+    return part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def audit_history(log: DataFrame) -> DataFrame:
     """Per audit row: duration, clean rows (inserted minus read), ids skipped before it
     by rolled-back loads, whole days since the previous load and whether the date step
@@ -38,15 +44,14 @@ def audit_history(log: DataFrame) -> DataFrame:
     order = Window.orderBy("id")
     start, end = _ntz("fecha_inicio"), _ntz("fecha_fin")
     prev_start = F.lag(start).over(order)
-    elapsed = lambda later, earlier: F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
     return log.select(
         "id",
         start.alias("fecha_inicio"),
-        (elapsed(end, start) / 1e6).alias("duration_s"),
+        _seconds(end - start).alias("duration_s"),
         "registros_leidos",
         (F.col("registros_insertados") - F.col("registros_leidos")).alias("clean_rows"),
         F.coalesce(F.col("id") - F.lag("id").over(order) - 1, F.lit(0)).cast("long").alias("gap_before"),
-        F.floor(elapsed(start, prev_start) / 86_400_000_000).cast("int").alias("days_since_prev"),
+        F.floor(_seconds(start - prev_start) / 86_400).cast("int").alias("days_since_prev"),
         F.coalesce(F.col("errores").contains("date column standardized"), F.lit(False)).alias("date_ok"),
     )
 

@@ -107,12 +107,16 @@ def _nonblank_keys(raw: DataFrame, spec: SiteSpec) -> DataFrame:
 
 
 def count_duplicates(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per run: non-blank arrivals, raw-code groups (nulls one group) and the surplus rows."""
-    keys = _nonblank_keys(raw, spec)
-    per_code = keys.groupBy("run_id", "code").agg(F.count(F.lit(1)).alias("n"))
+    """Per run: non-blank arrivals, raw-code groups (nulls one group) and the surplus rows.
+
+    A run with nothing but blank rows has zeros."""
+    blank = all_null(raw, spec.data_columns(raw.columns)).alias("blank")
+    keys = arrivals(raw.select("run_id", "_seq", F.col(q(spec.key)).alias("code"), blank))
+    full = F.sum(F.when(~F.col("blank"), 1).otherwise(0))
+    per_code = keys.groupBy("run_id", "code").agg(full.alias("n"))
     return per_code.groupBy("run_id").agg(
         F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_codes"),
+        F.count(F.when(F.col("n") > 0, 1)).alias("distinct_codes"),
         F.sum(F.when(F.col("code").isNull(), F.col("n")).otherwise(0)).alias("null_code_rows"),
     ).select(
         "run_id", F.col("rows").cast("long"), "distinct_codes",

@@ -96,18 +96,19 @@ def merge_run_into_published(
 ) -> DataFrame:
     """Upsert the run's sites (one per clean code) into the published table by clean
     code and publish the result as the new table; returns it with ``_action``."""
+    base = store.manifest()["version"]
     source = cleaning.site_records(run_arrivals(raw, run_id), spec=spec).select(*[F.col(q(c)) for c in CONTRACT_COLUMNS])
     target = store.read(table)
     merged = sync.merge_into(target, source, CONTRACT_COLUMNS, spec.key)
     path, _ = store.stage(table, merged)
-    store.commit(replace={table: path})
+    store.commit(replace={table: path}, base=base)
     return store.spark.read.parquet(path)
 
 
 def refresh_if_changed(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
     """Publish, in one commit, each new table that differs from the stored one (missing,
     other columns or types, or other rows as a multiset). Returns table_name, changed."""
-    changed, staged = [], {}
+    base, changed, staged = store.manifest()["version"], [], {}
     for name, new in tables.items():
         stored = store.read(name)
         differs = stored is None or not sync.tables_equal(new, stored).first()["equal"]
@@ -115,7 +116,7 @@ def refresh_if_changed(store: TableStore, tables: dict[str, DataFrame]) -> DataF
         if differs:
             staged[name] = store.stage(name, new)[0]
     if staged:
-        store.commit(replace=staged)
+        store.commit(replace=staged, base=base)
     return store.spark.createDataFrame(changed, "table_name string, changed boolean")
 
 
@@ -123,9 +124,10 @@ def audit_log_append(
     store: TableStore, raw: DataFrame, run_id: int, fuente: str, started, finished, spec: SiteSpec = REGISTRY
 ) -> DataFrame:
     """Append the run's audit row to ``etl_log`` (created when missing) and return it."""
+    base = store.manifest()["version"]
     row = audit.audit_row(run_arrivals(raw, run_id), store.read("etl_log"), fuente, started, finished, spec=spec)
     path, _ = store.stage("etl_log", row)
-    store.commit(append={"etl_log": path})
+    store.commit(append={"etl_log": path}, base=base)
     return store.spark.read.parquet(path)
 
 

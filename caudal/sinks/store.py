@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,17 +68,26 @@ class TableStore:
         return json.loads(self._read_text(f"{self._manifest_dir()}/{numbers[-1]:012d}.json"))
 
     def _publish(self, manifest: dict) -> None:
+        """Write the manifest beside its place and move it there, so that no reader ever
+        finds half of one; a manifest that is there already is never replaced."""
         path = f"{self._manifest_dir()}/{manifest['version']:012d}.json"
-        fs = self._fs(path)
-        p = self._Path(path)
-        try:
-            stream = fs.create(p, False)
-        except Exception as exc:
-            raise StoreConflict(f"manifest {manifest['version']} already exists") from exc
+        draft = self._Path(f"{self._manifest_dir()}/{uuid.uuid4().hex}.draft")
+        stream = self._fs(path).create(draft, False)
         try:
             stream.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
         finally:
             stream.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(
+            self._fs(path).getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        plain_move = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            context.rename(draft, self._Path(path), plain_move)
+        except Py4JJavaError as exc:
+            self._fs(path).delete(draft, False)
+            if "FileAlreadyExistsException" not in exc.java_exception.toString():
+                raise
+            raise StoreConflict(f"manifest {manifest['version']} already exists") from exc
 
     # --- tables ------------------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -115,10 +125,16 @@ class TableStore:
             raise ValueError(f"{path} is published")
         self._fs(path).delete(self._Path(path), True)
 
-    def commit(self, replace: dict | None = None, append: dict | None = None, retries: int = 3) -> dict:
-        """Publish replaced tables and appended folders in one new manifest."""
+    def commit(self, replace: dict | None = None, append: dict | None = None, retries: int = 3, base: int | None = None) -> dict:
+        """Publish replaced tables and appended folders in one new manifest.
+
+        ``base`` is the version that what is published was computed from; if another
+        commit came in between, nothing is published and ``StoreConflict`` is raised.
+        """
         for _ in range(retries):
             current = self.manifest()
+            if base is not None and current["version"] != base:
+                raise StoreConflict(f"version {base} was replaced by {current['version']}")
             tables = {k: list(v) for k, v in current["tables"].items()}
             for name, paths in (replace or {}).items():
                 tables[name] = [paths] if isinstance(paths, str) else list(paths)

@@ -1 +1 @@
-"""Readers of landed feed attempts, stored tables and the live paged feed."""
+"""Readers of landed feed attempts and stored tables."""

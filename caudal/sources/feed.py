@@ -23,10 +23,11 @@ class FeedRunFailed(Exception):
 def element_count(body) -> Column:
     """Elements of a JSON array body; null for any other text, a cut-off array or null.
 
-    ``json_array_length`` walks the whole array, so a truncated body is caught.
+    ``json_array_length`` walks the whole array, so a truncated body is caught, but it
+    does not look behind it; the last character tells whether the text goes on.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_array_length(b)
+    return F.when(F.endswith(F.rtrim(b, F.lit(" \t\r\n")), F.lit("]")), F.json_array_length(b))
 
 
 def is_accepted(status="http_status", body="body") -> Column:

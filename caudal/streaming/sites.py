@@ -31,9 +31,11 @@ def first_arrivals(rows: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
 
 
 def unpack_first(batch: DataFrame, order, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Rows of ``first_arrivals`` spread back into the landed columns, cleaned."""
-    rows = batch.select("run_id", F.col("_code").alias(spec.key), "_row.*")
-    return clean_columns(rows.select(*[F.col(q(c)) for c in order]), spec=spec)
+    """Rows of ``first_arrivals`` spread back into the landed columns, cleaned.
+
+    ``_raw`` keeps the raw code, as codes that differ may be equal once they are clean."""
+    rows = batch.select("run_id", F.col("_code").alias(spec.key), "_row.*", F.struct("_code").alias("_raw"))
+    return clean_columns(rows.select(*[F.col(q(c)) for c in order], "_raw"), spec=spec)
 
 
 def start_clean_sites(stream: DataFrame, sink: str, checkpoint: str, spec: SiteSpec = REGISTRY, trigger=None):
@@ -44,9 +46,9 @@ def start_clean_sites(stream: DataFrame, sink: str, checkpoint: str, spec: SiteS
     return writer.start()
 
 
-def read_clean_sites(spark: SparkSession, sink: str, spec: SiteSpec = REGISTRY) -> DataFrame:
+def read_clean_sites(spark: SparkSession, sink: str) -> DataFrame:
     """The current clean rows: per run and raw code, the newest kept arrival."""
-    return latest(spark, sink, ["run_id", spec.key])
+    return latest(spark, sink, ["run_id", "_raw"]).drop("_raw")
 
 
 def counter_updates(rows: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import cleaning, sync
 from caudal.plans import load
-from caudal.sinks.store import TableStore
+from caudal.sinks.store import StoreConflict, TableStore
 from caudal.sources.tables import read_table, table_path
 from caudal.spec import CONTRACT_COLUMNS
 from tests.rows import site_frame, site_row
@@ -139,3 +139,27 @@ def test_replay_matches_sequential_merges(spark, scratch_dir, sf001):
         sites = cleaning.site_records(load.run_arrivals(raw, run)).select(*CONTRACT_COLUMNS).collect()
         table = _python_merge(table, [(tuple(r), run) for r in sites])
     assert got == Counter(row + (action, last) for row, action, last in table)
+
+
+def test_half_written_manifest_is_not_read(spark, scratch_dir):
+    store = store_in(spark, scratch_dir)
+    store.commit(replace={"t": store.stage("t", spark.range(3))[0]})
+    folder = store._manifest_dir().removeprefix("file:")
+    with open(os.path.join(folder, "stopped.draft"), "w") as draft:
+        draft.write('{"version": 2, "tab')
+    assert store.read("t").count() == 3
+    store.commit(replace={"t": store.stage("t", spark.range(4))[0]})
+    assert store.manifest()["version"] == 2 and store.read("t").count() == 4
+    with pytest.raises(StoreConflict):
+        store._publish({"version": 2, "tables": {}})
+    assert store.read("t").count() == 4
+
+
+def test_commit_from_an_old_version_is_refused(spark, scratch_dir):
+    store = store_in(spark, scratch_dir)
+    store.commit(replace={"t": store.stage("t", spark.range(3))[0]})
+    base = store.manifest()["version"]
+    store.commit(replace={"t": store.stage("t", spark.range(5))[0]}, base=base)
+    with pytest.raises(StoreConflict):
+        store.commit(replace={"t": store.stage("t", spark.range(1))[0]}, base=base)
+    assert store.read("t").count() == 5

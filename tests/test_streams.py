@@ -27,6 +27,7 @@ SECOND = [
     site_row(1, 6, codigohabilitacionsede="B", fecha_corte_reps="Corte: Mar  5 2024  3:07PM"),  # repeat
     site_row(1, 9, codigohabilitacionsede=None, nombresede="otra vez"),
     site_row(2, 3, codigohabilitacionsede="B"),
+    site_row(2, 4, codigohabilitacionsede="A1"),  # another raw code, the same once clean
 ]
 
 
