@@ -29,9 +29,9 @@ from caudal.llm.similarity_trie import linked_groups
 
 SHARE = (75, 100)
 # Sizes of what one task holds at once, in shingles or characters.
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 1_000_000
 TREE_SHINGLES = 500_000
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 # Ids of candidate documents are broadcast up to this many (under 30 MB).
 MAX_BROADCAST_IDS = 500_000
 NOBODY = np.iinfo(np.int64).min
