@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from caudal.llm.common import materialize
 
 MAX_LABELLED = 20_000
-MAX_LEARNED = 2_000  # stems, and words
 STEM_LENGTHS = range(4, 11)
 # How surely a stem must belong to toxic texts: the log of the odds against chance.
 MIN_EVIDENCE = 17.0
@@ -138,15 +137,16 @@ def fit_weights(grammar: ToxicityGrammar, counts: list[dict[str, int]], labels:
     return ToxicityGrammar(grammar.stems, grammar.words, {k: max(0.0, float(v)) for k, v in zip(kinds, w)}, float(w[-1]))
 
 
-def learn_insults(texts: DataFrame, limit: int = MAX_LEARNED) -> tuple[list[str], list[str]]:
+def learn_insults(texts: DataFrame) -> tuple[list[str], list[str]]:
     """Stems and whole words that toxic texts have and others don't.
 
-    ``texts`` has ``text, label``. A stem counts when toxic texts have it too often for
-    chance. A text counts once for it, and so does a word before it, which keeps copies of
-    one text from passing as evidence. If hardly any other text has words with the stem,
-    it stands for all of them. If some do, only those of its words count that toxic texts
-    alone have, twice or more.
+    ``texts`` has ``text, label``. Copies of a text with one label count as one text. A stem
+    counts when toxic texts have it too often for chance. A text counts once for it, and so
+    does a word before it, which keeps near copies from passing as evidence. If hardly any
+    other text has words with the stem, it stands for all of them. If some do, only those of
+    its words count that toxic texts alone have, twice or more.
     """
+    texts = materialize(texts.dropDuplicates(["text", "label"]), "toxic-distinct")
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}']+")
     pairs = (texts.select("label", F.xxhash64("text").alias("doc"), words.alias("words"))
              .select("label", "doc", "words", F.posexplode("words").alias("at", "word"))
@@ -158,23 +158,25 @@ def learn_insults(texts: DataFrame, limit: int = MAX_LEARNED) -> tuple[list[str]
     counts = pairs.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     candidates = (counts.select("toxic", "all", stems)
                   .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-                  .where((F.col("toxic") >= needed) & (F.col("toxic") >= 0.6 * F.col("all")))
-                  .orderBy(F.desc("toxic"), "stem").limit(limit))
+                  .where((F.col("toxic") >= needed) & (F.col("toxic") >= 0.6 * F.col("all"))))
     before = F.xxhash64(F.get("words", F.col("at") - 1)).alias("before")
-    found = pairs.where("label = 1").select("doc", before, "word", stems).join(F.broadcast(candidates), "stem")
-    proven = (found.groupBy("stem", (F.col("toxic") >= 0.99 * F.col("all")).alias("pure"))
-              .agg(F.countDistinct("doc").alias("docs"), F.countDistinct("before").alias("contexts"))
-              .where(F.least("docs", "contexts") >= needed).collect())
+    # both sides have one row per stem, so a frequent stem makes no large group in the join
+    evidence = (pairs.where("label = 1").select("doc", before, stems)
+                .groupBy("stem").agg(F.countDistinct("doc").alias("docs"), F.countDistinct("before").alias("contexts"))
+                .where(F.least("docs", "contexts") >= needed))
+    proven = (evidence.join(candidates, "stem")
+              .select("stem", "docs", (F.col("toxic") >= 0.99 * F.col("all")).alias("pure")).collect())
     docs = {r["stem"]: r["docs"] for r in proven if r["pure"]}
+    shorter = lambda stem: (stem[:n] for n in range(min(STEM_LENGTHS), len(stem)))
     # the longest form that nearly all texts with a stem have says most: "pathetic", not "path"
-    full = [s for s in docs if not any(t != s and t.startswith(s) and docs[t] >= 0.95 * docs[s] for t in docs)]
-    pure = [s for s in full if not any(t != s and s.startswith(t) for t in full)]
+    full = docs.keys() - {s for t in docs for s in shorter(t) if s in docs and docs[t] >= 0.95 * docs[s]}
+    pure = [s for s in full if not any(t in full for t in shorter(s))]
     mixed = [r["stem"] for r in proven if not r["pure"]]
     if not mixed:
         return sorted(pure), []
     known = texts.sparkSession.createDataFrame([(s,) for s in mixed], "stem string")
-    alone = (counts.where("toxic = all and toxic >= 2").select("word", "toxic", stems).join(F.broadcast(known), "stem")
-             .select("word", "toxic").distinct().orderBy(F.desc("toxic"), "word").limit(limit).collect())
+    alone = (counts.where("toxic = all and toxic >= 2").select("word", stems).join(F.broadcast(known), "stem")
+             .select("word").distinct().collect())
     return sorted(pure), sorted(r["word"] for r in alone)
 
 
