@@ -21,9 +21,9 @@ TOXICITY_FOLDS, TOXICITY_HELD_OUT = 4, 2
 
 
 def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that links of similar texts connect."""
+    """Groups of documents that links of similar texts connect, and each document's number of links."""
     share_package(spark)
-    return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"))
+    return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"), count=True)
 
 
 def write_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ Two documents are linked when the Jaccard similarity of their 5-word shingles is
    of the first quarter. These prefixes connect candidates, without listing any pairs.
 3. Connected candidates go into a prefix tree together, which is searched with bounds on
    the overlap that is still possible.
-4. Every tree reports each set's group as one link, and the links make up the groups.
+4. Every tree reports each set's group as one link, and the links make up the groups. To
+   count the links of each document, every set is looked up; groups alone need fewer.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from caudal.llm.common import materialize
 from caudal.llm.components import connected_components
 from caudal.llm.shingles import shingle_set
-from caudal.llm.similarity_trie import linked_groups
+from caudal.llm.similarity_trie import count_links, linked_groups
 
 SHARE = (75, 100)
 # Sizes of what one task holds at once, in shingles or characters.
@@ -53,13 +54,16 @@ def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[
             yield np.array(ids, dtype=np.int64), sets
 
 
+def _print(shingles: np.ndarray) -> str | None:
+    return xxhash.xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, print``: documents with the same set have the same print."""
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, sets in _batches(frames):
-            yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets],
-                                "print": [xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets]})
+            yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets], "print": [_print(s) for s in sets]})
 
     return docs.mapInPandas(sign, "doc_id long, n_shingles long, print string")
 
@@ -118,13 +122,13 @@ def lone_shingles(docs: DataFrame, n_shingles: int) -> DataFrame:
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, shingles``: the whole set of each document as an array."""
+    """``doc_id, print, shingles``: the whole set of each document as an array."""
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, sets in _batches(frames):
-            yield pd.DataFrame({"doc_id": ids, "shingles": [s.view(np.int64) for s in sets]})
+            yield pd.DataFrame({"doc_id": ids, "print": [_print(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
-    return docs.mapInPandas(rows, "doc_id long, shingles array<long>")
+    return docs.mapInPandas(rows, "doc_id long, print string, shingles array<long>")
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
@@ -143,16 +147,17 @@ def prefixes(sets: DataFrame) -> DataFrame:
     return first.where("length > 0").select("doc_id", F.explode(F.slice("shared", F.lit(1), F.col("length"))["shingle"]).alias("shingle"))
 
 
-def tree_links(sets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect every group of similar sets.
+def tree_links(sets: DataFrame, candidates: DataFrame, count: bool) -> DataFrame:
+    """``a, b, print, n_links``: links ``a, b`` that connect every group of similar sets.
 
-    ``candidates`` has ``node, component``. Small components share a task but not a tree.
-    A component too large for one tree is cut into blocks, and every two blocks meet in a
-    tree of their own.
+    ``candidates`` has ``node, component, print, copies, n_shingles``. Small components
+    share a task but not a tree. A component too large for one tree is cut into blocks, and
+    every two blocks meet in a tree of their own. With ``count``, the ``n_links`` of a print
+    add up to the copies of all other sets that are similar; otherwise they are 0.
     """
-    members = sets.join(candidates, F.col("doc_id") == F.col("node")).select("component", "doc_id", "shingles")
-    sizes = candidates.join(sets.select("doc_id", F.size("shingles").alias("n")), F.col("doc_id") == F.col("node"))
-    large = (sizes.groupBy("component").agg(F.sum("n").alias("n")).where(F.col("n") > TREE_SHINGLES)
+    chosen = candidates.select("component", F.col("node").alias("doc_id"), "print", "copies")
+    members = sets.join(chosen, ["doc_id", "print"]).select("component", "doc_id", "print", "copies", "shingles")
+    large = (candidates.groupBy("component").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > TREE_SHINGLES)
              .select(F.col("component").alias("of"), F.ceil(F.col("n") * 2 / TREE_SHINGLES).cast("int").alias("blocks")))
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     packs = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2, int(total / TREE_SHINGLES) + 1)
@@ -165,28 +170,40 @@ def tree_links(sets: DataFrame, candidates: DataFrame) -> DataFrame:
              .withColumn("tree", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(-1))).otherwise(meetings)))
              .withColumn("pack", F.when(F.col("tree") < 0, F.pmod(F.xxhash64("component"), F.lit(packs)))
                          .otherwise(F.xxhash64("component", "tree")))
-             .select("pack", "component", "tree", "doc_id", "shingles"))
+             .select("pack", "component", "tree", F.coalesce("block", F.lit(0)).alias("block"),
+                     F.coalesce("blocks", F.lit(1)).alias("blocks"), "doc_id", "print", "copies", "shingles"))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, tree in rows.groupby(["component", "tree"], sort=False):
-            ids = tree["doc_id"].to_numpy()
-            if len(ids) > 1:
-                groups = linked_groups([np.asarray(s, dtype=np.int64) for s in tree["shingles"]], SHARE)
-                _, first, member = np.unique(groups, return_index=True, return_inverse=True)
-                found.append(pd.DataFrame({"a": ids, "b": ids[first][member]}))
-        links = pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
-        return links[links["a"] != links["b"]]
-
-    return trees.groupBy("pack").applyInPandas(link, "a long, b long")
-
-
-def similar_groups(docs: DataFrame) -> DataFrame:
+        for (_, place), tree in rows.groupby(["component", "tree"], sort=False):
+            tree = tree.drop_duplicates("print")  # an id may have the same text twice
+            if len(tree) < 2:
+                continue
+            ids, links = tree["doc_id"].to_numpy(), 0
+            members = [np.asarray(s, dtype=np.int64) for s in tree["shingles"]]
+            if count:
+                blocks = int(tree["blocks"].iloc[0])
+                one, other = divmod(max(place, 0), blocks)
+                # pairs within a block count in the tree where it meets the next block
+                inner = {b for b, met in ((one, other), (other, one)) if met == (b + 1) % blocks}
+                groups, links = count_links(members, tree["copies"].to_numpy(), tree["block"].to_numpy(), inner, SHARE)
+            else:
+                groups = linked_groups(members, SHARE)
+            _, first, member = np.unique(groups, return_index=True, return_inverse=True)
+            found.append(pd.DataFrame({"a": ids, "b": ids[first][member], "print": tree["print"].to_numpy(), "n_links": links}))
+        links = pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "print": [], "n_links": []})
+        return links.astype({"print": object})  # joined text columns are in pieces, which Spark can't take
+
+    return trees.groupBy("pack").applyInPandas(link, "a long, b long, print string, n_links long")
+
+
+def similar_groups(docs: DataFrame, count: bool = False) -> DataFrame:
     """The group of each document: ``doc_id, n_shingles, component_id``, a row per row of ``docs``.
 
-    ``component_id`` is the smallest id of the group. Null and empty texts have no
+    ``component_id`` is the smallest id of the group. With ``count`` there is also
+    ``n_links``: how many other rows with an id have a text linked to that of the row. Null and empty texts have no
     shingles and are alone. Rows that repeat an id are one document with several texts;
-    a null id is in no group and has a null component. Other columns are not read.
+    a null id is in no group and has a null component and no links. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where("doc_id is not null")
@@ -194,29 +211,40 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # of all documents with one set, the smallest id stands for the others
     twins = (signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("print", "first"))
+             .where("n > 1").select("print", "first", "n"))
     stands = materialize(signed.join(twins, "print", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "stand-ins")
+        "doc_id", "n_shingles", "print", F.coalesce("first", "doc_id").alias("first"), F.coalesce("n", F.lit(1)).alias("copies")), "stand-ins")
 
-    lone = lone_shingles(texts, signed.agg(F.sum("n_shingles")).first()[0] or 0)
+    # lone shingles are counted by id, which says nothing about one of several texts
+    repeated = signed.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    lone = lone_shingles(texts, signed.agg(F.sum("n_shingles")).first()[0] or 0).join(repeated, "doc_id", "left_anti")
     over, of = SHARE
     may_link = (F.col("n_shingles") - F.coalesce("lone", F.lit(0))) * of >= F.col("n_shingles") * over
     active = materialize(stands.where("doc_id = first and n_shingles > 0").join(lone, "doc_id", "left")
-                         .where(may_link).select("doc_id").distinct(), "active")
-    few = active.count() <= MAX_BROADCAST_IDS
-    sets = materialize(shingle_rows(texts.join(F.broadcast(active) if few else active, "doc_id", "left_semi")), "shingle-sets")
+                         .where(may_link).select("doc_id", "print", "copies", "n_shingles").distinct(), "active")
+    few, ids = active.count() <= MAX_BROADCAST_IDS, active.select("doc_id")
+    sets = materialize(shingle_rows(texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")), "shingle-sets")
 
     first = materialize(prefixes(sets), "prefixes")
     hubs = first.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
     candidates = connected_components(first.join(hubs, "shingle").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    links = tree_links(sets, materialize(candidates, "candidates"))
+    candidates = materialize(candidates.join(active, F.col("node") == F.col("doc_id")).drop("doc_id"), "candidates")
+    found = materialize(tree_links(sets, candidates, count), "tree-links")
+    links = found.where("a != b").select("a", "b")
 
     # an id with several texts links what these texts stand for
     several = stands.groupBy("doc_id").agg(F.min("first").alias("b"), F.max("first").alias("top")).where("b < top").select("doc_id", "b")
     links = links.unionByName(stands.join(several, "doc_id").select(F.col("first").alias("a"), "b"))
     groups = connected_components(links)
-    grouped = (stands.join(groups, F.col("first") == F.col("node"), "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    grouped = stands.join(groups, F.col("first") == F.col("node"), "left")
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")]
+    if count:
+        counts = found.groupBy("print").agg(F.sum("n_links").alias("others")).where("others > 0")
+        grouped = grouped.join(counts, "print", "left")
+        twin = F.when(F.col("print").isNull(), 0).otherwise(F.col("copies") - 1)
+        columns.append((F.coalesce("others", F.lit(0)) + twin).cast("long").alias("n_links"))
+    grouped = grouped.select(*columns)
     nameless = signatures(docs.where("doc_id is null").withColumn("doc_id", F.lit(0).cast("long")))
     return grouped.unionByName(nameless.select(
-        F.lit(None).cast("long").alias("doc_id"), "n_shingles", F.lit(None).cast("long").alias("component_id")))
+        F.lit(None).cast("long").alias("doc_id"), "n_shingles", F.lit(None).cast("long").alias("component_id"),
+        *[F.lit(0).cast("long").alias("n_links")] * count))

@@ -128,3 +128,29 @@ def linked_groups(sets: list[np.ndarray], share: tuple[int, int] = (75, 100)) ->
             members = np.bincount(group, minlength=len(sets))
         else:
             met[found] = 0  # all of them are in one group already
+
+
+def count_links(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, inner: set[int],
+                share: tuple[int, int] = (75, 100)) -> tuple[np.ndarray, np.ndarray]:
+    """A group number for each set, and how many copies of other sets are similar to it.
+
+    Sets are of one or two blocks. Pairs of different blocks always count, pairs within a
+    block only if it is one of ``inner``. The first block's lookups find all pairs between
+    blocks, so the second one's sets are looked up only for pairs among themselves.
+    """
+    trie, group, links = SetTrie(sets, share), np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
+    first = block.min()
+    for one, own in enumerate(block.tolist()):
+        if own != first and own not in inner:
+            continue
+        found = trie.similar(one)
+        joined = np.unique(group[found])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+        across = block[found] != own
+        if own in inner:
+            links[one] += copies[found[~across]].sum() - copies[one]
+        if own == first:
+            links[one] += copies[found[across]].sum()
+            links[found[across]] += copies[one]
+    return group, links

@@ -91,5 +91,14 @@ def similar(docs):
     return {d: (len(sets[d]), top(d)) for d in docs}
 
 
+def links(texts):
+    """How many other texts are linked to each of a list, by comparing every pair."""
+    sets = []
+    for text in texts:
+        ws = words((text or "").translate(CAPITALS))
+        sets.append({tuple(ws[i:i + 5]) for i in range(max(1, len(ws) - 4))} if ws else set())
+    return [sum(i != j and bool(x) and 100 * len(x & y) >= 75 * len(x | y) for j, y in enumerate(sets)) for i, x in enumerate(sets)]
+
+
 def in_fold(doc_id, folds, which):
     return zlib.crc32(str(doc_id).encode()) % folds == which

@@ -8,7 +8,7 @@ import pytest
 from caudal.llm import ngram_join
 from caudal.llm.components import connected_components
 from caudal.llm.similarity_trie import SetTrie, linked_groups
-from tests.llm.brute import similar
+from tests.llm.brute import links, similar
 
 VOCABULARY = [f"w{i}" for i in range(400)]
 
@@ -47,6 +47,20 @@ def test_components_over_several_trees(spark, monkeypatch):
     assert groups(spark, [(i, t, 0) for i, t in docs.items()])[0] == similar(docs)
 
 
+@pytest.mark.parametrize("shingles", [500_000, 900])
+def test_number_of_links_matches_all_pairs(spark, monkeypatch, shingles):
+    monkeypatch.setattr(ngram_join, "TREE_SHINGLES", shingles)
+    rng = random.Random(8)
+    texts = near_copies(rng, 6, 40, 4) + [None, "", "One two", "one TWO"]
+    texts += texts[:9]
+    # an id with a second, much longer text of its own
+    rows = [*enumerate(texts), (0, " ".join(f"own{i}" for i in range(500)))]
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), count=True).collect()
+    expected = links([text for _, text in rows])
+    assert max(expected) > 5
+    assert sorted((r["doc_id"], r["n_links"]) for r in found) == sorted((i, n) for (i, _), n in zip(rows, expected))
+
+
 def test_repeated_and_null_ids(spark):
     rows = [(1, "a b c d e f", 0), (2, "a b c d e f", 0), (2, "q r s t u v", 0), (3, "q r s t u v", 0), (None, "a b c d e f", 0), (1, "a b c d e f", 0)]
     found, n = groups(spark, rows)
