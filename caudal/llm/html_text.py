@@ -1,12 +1,11 @@
 """Extract the main text of web pages with templates deduced from pages of one host.
 
-Pages of a host come from a template: some elements always hold the same text, others are
-slots that each page fills. A token is an element's place in the page, alone or with its
-text. Its occurrence vector says how often each page of the host has it, and tokens with
-equal vectors form an equivalence class. When a place and one text in it are in one class,
-the place never holds anything else: it belongs to the template. All others are slots.
-The text of a page is what its slots hold, but for slots that serve other purposes by
-their markup, such as menus, adverts and reader comments.
+Pages of a host come from a template: some texts stand in the same place of every page,
+others are what each page fills in. A text belongs to the template when all pages that
+have its place hold it there. Pages with the same content under several addresses count
+as one page, so that an article doesn't become template by being copied. The text of a
+page is all the rest, but for elements that serve other purposes by their markup, such as
+menus, adverts and reader comments.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 
 from caudal.llm.common import materialize
 
-# Pages of a host that a class must occur on to say something about its template.
+# Different pages of a host that must hold a text before it can belong to the template.
 MIN_PAGES = 5
-# Hosts' template places are broadcast up to this many (16 bytes each).
-MAX_BROADCAST_PLACES = 500_000
+# Hosts' template texts are broadcast up to this many (16 bytes each).
+MAX_BROADCAST_TEXTS = 500_000
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math iframe object select textarea button canvas audio video".split())
@@ -59,6 +58,16 @@ class Block:
     other: bool  # inside an element with another purpose
     named: bool  # its place below the article has a class or id
 
+    @property
+    def fixed(self) -> bool:
+        """Whether the markup alone decides if this is main text."""
+        return self.other or (self.content and not self.named)
+
+    @property
+    def token(self) -> int:
+        """A hash of the text in its place."""
+        return xxhash.xxh64_intdigest(f"{self.place} {self.text}".encode("utf-8", "surrogatepass")) - 2**63
+
 
 class _Page(HTMLParser):
     """Collects the blocks of a page, whatever the state of its markup."""
@@ -129,41 +138,42 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 def main_text(blocks: list[Block], template: frozenset[int] = frozenset()) -> str:
-    """The main text of a page, given the places that its host's template fills.
+    """The main text of a page, given the tokens of its host's template.
 
-    Without an article or main element, every slot without another purpose counts. A plain
+    Without an article or main element, every text without another purpose counts. A plain
     paragraph of an article is content even if all pages of the host share it.
     """
-    slots = [b for b in blocks if not b.other and (b.place not in template or (b.content and not b.named))]
+    slots = [b for b in blocks if not b.other and (not template or b.fixed or b.token not in template)]
     return "\n\n".join(b.text for b in slots if b.content or not any(x.content for x in slots))
 
 
 def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host, place``: places that hold the same text on all pages of a host that have them.
+    """``host, token``: texts that all pages of a host hold in a place, if they have the place.
 
-    ``pages`` has ``host, page_id, html``. Occurrence vectors are compared by a fingerprint
-    that is summed up page by page, so a host may have any number of pages.
+    ``pages`` has ``host, html``. Pages are told apart by their texts without another
+    purpose, so copies with other adverts or menus are one page.
     """
 
     def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for host, page, html in zip(frame["host"], frame["page"], frame["html"]):
-                texts: dict[int, list[str]] = {}
-                for block in page_blocks(html):
-                    texts.setdefault(block.place, []).append(block.text)
-                for place, found in texts.items():
-                    text = xxhash.xxh64_intdigest("\n".join(found)) - 2**63
-                    rows += [(host, place, None, page, len(found)), (host, place, text, page, len(found))]
-            yield pd.DataFrame(rows, columns=["host", "place", "text", "page", "times"]).astype({"text": "Int64"})
-
-    found = pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html").mapInPandas(
-        tokens, "host string, place long, text long, page long, times long")
-    vectors = found.groupBy("host", "place", "text").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
-    classes = vectors.where(F.col("pages") >= min_pages).groupBy("host", "place", "vector", "pages").agg(
-        F.bool_or(F.col("text").isNull()).alias("has_place"), F.bool_or(F.col("text").isNotNull()).alias("has_text"))
-    return classes.where("has_place and has_text").select("host", "place")
+            for host, html in zip(frame["host"], frame["html"]):
+                blocks = [b for b in page_blocks(html) if not b.other]
+                open_ = [b for b in blocks if not b.fixed]
+                if open_:
+                    content = "\n".join(sorted({f"{b.place} {b.text}" for b in blocks}))
+                    page = xxhash.xxh64_intdigest(content.encode("utf-8", "surrogatepass")) - 2**63
+                    rows += [(host, place, None, page) for place in {b.place for b in open_}]
+                    rows += [(host, place, token, page) for place, token in {(b.place, b.token) for b in open_}]
+            # (as objects first: whole numbers beside nulls would be rounded to floats)
+            yield pd.DataFrame(rows, columns=["host", "place", "token", "page"], dtype=object).astype(
+                {"place": "int64", "token": "Int64", "page": "int64"})
+
+    found = pages.select("host", "html").mapInPandas(tokens, "host string, place long, token long, page long")
+    counts = materialize(found.groupBy("host", "place", "token").agg(F.countDistinct("page").alias("pages"))
+                         .where(F.col("pages") >= min_pages), "template-counts")
+    places = counts.where("token is null").select("host", "place", "pages")
+    return counts.where("token is not null").join(places, ["host", "place", "pages"]).select("host", "token")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -175,16 +185,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
-    places = materialize(host_templates(pages.where("host is not null")), "template-places")
-    by_host = places.groupBy(F.col("host").alias("of")).agg(F.collect_set("place").alias("template"))
-    if places.count() <= MAX_BROADCAST_PLACES:
+    tokens = materialize(host_templates(pages.where("host is not null")), "template-texts")
+    by_host = tokens.groupBy(F.col("host").alias("of")).agg(F.collect_set("token").alias("template"))
+    if tokens.count() <= MAX_BROADCAST_TEXTS:
         by_host = F.broadcast(by_host)
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for pages, templates in batches:
-            yield pd.Series([main_text(page_blocks(html), frozenset(() if places is None else places))
-                             for html, places in zip(pages, templates)], dtype="object")
+            yield pd.Series([main_text(page_blocks(html), frozenset(() if tokens is None else tokens))
+                             for html, tokens in zip(pages, templates)], dtype="object")
 
     extracted = pages.join(by_host, F.col("host") == F.col("of"), "left").select("page_id", "url", text("html", "template").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
