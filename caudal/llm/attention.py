@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 100
 MAX_LABELLED = 6_000
-# Passages of one document that the fit looks at; scores always use all of them.
-MAX_FITTED_PASSAGES = 64
 SYMBOLS = "#*$%&|<>!?=_~@/\\"
 HIDDEN = 12
 
@@ -125,14 +123,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_labell
     some = (labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double").alias("label")).distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled))
 
-    @F.pandas_udf("array<array<double>>")
+    @F.pandas_udf("binary")  # packed, as the driver gets all passages
     def features(texts: pd.Series) -> pd.Series:
-        bags = (passage_features(t) for t in texts)
-        return pd.Series([b[np.linspace(0, len(b) - 1, min(len(b), MAX_FITTED_PASSAGES)).astype(int)].tolist() for b in bags])
+        return pd.Series([passage_features(t).tobytes() for t in texts], dtype=object)
 
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "label", features("text").alias("bag"))
     rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["label"], r["bag"]))
-    return fit([np.array(r["bag"]) for r in rows], np.array([r["label"] for r in rows]))
+    width = passage_features(None).shape[1]
+    return fit([np.frombuffer(r["bag"]).reshape(-1, width) for r in rows], np.array([r["label"] for r in rows]))
 
 
 def quality_score(model: AttentionModel, text: Column) -> Column:
