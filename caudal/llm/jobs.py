@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm import attention, decontamination, html_text, mixing, ngram_join, quality_rules, secrets, token_files
-from caudal.llm import token_totals, toxicity
+from caudal.llm import attention, decontamination, html_text, licenses, mixing, ngram_join, quality_rules, secrets
+from caudal.llm import token_files, token_totals, toxicity
 from caudal.llm.common import fold, read_table
 from caudal.llm.tokens import tokenizer_file
 from caudal.session import job_folder, share_package
@@ -86,3 +86,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    share_package(spark)
+    return licenses.license_report(read_table(spark, tables_dir, "documents"))
