@@ -1,8 +1,10 @@
 """One callable per job, each taking ``(spark, tables_dir)`` and returning a DataFrame.
 
 ``tables_dir`` is a folder of landed Parquet tables (``site_rows``, ``feed_pages``,
-``published_sites``, ``etl_log``, ``column_contract``). Jobs that write take their
-output folder from the session (see ``caudal.session.job_folder``).
+``published_sites``, ``etl_log``, ``column_contract``). Jobs that write do so under the
+session's shared checkpoint folder: loads in a new folder each time, streams, landings and
+``catch_up_published_sites`` in one that belongs to the input table, so that calling them
+again goes on where they stopped.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
 from caudal.operators import audit, cleaning, entities, feed_health, history, quality, reports, sync
-from caudal.plans import landing, load
+from caudal.plans import landing, load, published
 from caudal.sinks.store import TableStore
+from caudal.sources import download
 from caudal.sources import feed as feed_src
 from caudal.sources import tables
 from caudal.streaming import feed as feed_stream
 from caudal.streaming import sites as site_stream
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
-from caudal.session import checkpoint_root, job_folder
+from caudal.session import checkpoint_root, job_folder, progress_folder
 from caudal.sources.tables import read_table, table_path
 
 
@@ -420,7 +423,7 @@ def merge_run_into_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the newest run's sites into the published table and publish the result."""
     raw = _site_rows(spark, tables_dir)
     store = _store(spark, tables_dir, "merge", published_as="datos_limpios")
-    return load.merge_run_into_published(store, raw, _newest_run(raw))
+    return published.merge_run_into_published(store, load.run_arrivals(raw, _newest_run(raw)))
 
 
 def refresh_if_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,26 +473,26 @@ def run_etl(spark: SparkSession, tables_dir: str, run_id: int | None = None) ->
 
 # --- streams ------------------------------------------------------------------------------
 #
-# Each stream job runs its query over everything landed so far (an available-now
-# trigger), with its checkpoint and output in a new folder under the shared checkpoint
-# root, and returns the result read back from that output. Started with a processing-
-# time trigger instead, the same queries keep their output current as rows arrive.
+# Each stream job runs its query over everything landed since its last call (an
+# available-now trigger) and returns the result read back from its output. Checkpoint and
+# output stay in a folder that belongs to the input table. Started with a processing-time
+# trigger instead, the same queries keep their output current as rows arrive.
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream; state goes to RocksDB unless the session chose a
+def _stream_folder(spark: SparkSession, tables_dir: str, name: str, table: str) -> str:
+    """The folder of one stream over a table; state goes to RocksDB unless the session chose a
     state store, since per-key state grows with the landed rows."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or "HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
-    return job_folder(spark, name)
+    return progress_folder(spark, name, table_path(tables_dir, table))
 
 
 def stream_clean_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean site rows continuously; the result equals the batch cleaning of every run."""
-    folder = _stream_folder(spark, "stream-clean")
+    folder = _stream_folder(spark, tables_dir, "stream-clean", "site_rows")
     stream = tables.stream_table(spark, tables_dir, "site_rows")
     site_stream.start_clean_sites(stream, f"{folder}/sites", f"{folder}/checkpoint").awaitTermination()
     return site_stream.read_clean_sites(spark, f"{folder}/sites")
@@ -497,7 +500,7 @@ def stream_clean_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run arrivals, blank rows, distinct codes and duplicates of the landing stream."""
-    folder = _stream_folder(spark, "stream-counters")
+    folder = _stream_folder(spark, tables_dir, "stream-counters", "site_rows")
     stream = tables.stream_table(spark, tables_dir, "site_rows")
     site_stream.start_run_counters(stream, f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
     return site_stream.read_run_counters(spark, f"{folder}/counts")
@@ -505,7 +508,7 @@ def stream_run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_land_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded site records of every accepted page of the fetch-attempt stream."""
-    folder = _stream_folder(spark, "stream-feed")
+    folder = _stream_folder(spark, tables_dir, "stream-feed", "feed_pages")
     stream = tables.stream_table(spark, tables_dir, "feed_pages")
     feed_stream.start_feed_landing(
         stream, f"{folder}/records", f"{folder}/exhausted", f"{folder}/checkpoint", DATA_COLUMNS
@@ -515,23 +518,55 @@ def stream_land_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- landing the feed ----------------------------------------------------------------------
 
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame, list[str]]:
+    """The store that the feed's runs land in, the feed and its required columns."""
+    store = TableStore(spark, progress_folder(spark, "landing", table_path(tables_dir, "feed_pages")))
+    return store, _feed(spark, tables_dir), feed_health.contract_names(_contract(spark, tables_dir))
+
+
 def land_feed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every feed run that passes its checks as raw rows partitioned by run."""
-    store = TableStore(spark, job_folder(spark, "landing"))
-    required = feed_health.contract_names(_contract(spark, tables_dir))
-    landing.land_runs(store, _feed(spark, tables_dir), required)
+    """Land every feed run that passes its checks as raw rows partitioned by run.
+
+    Why other runs failed is kept beside them in the table ``landing_status``."""
+    store, feed, required = _landing(spark, tables_dir)
+    landing.land_runs(store, feed, required)
     return landing.read_landed(store, required)
 
 
 def resume_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the feed runs still missing from a landing folder and report every run.
+    """Go on with the landing of feed runs where it stopped, and report every run.
+
+    Runs and groups of pages that were committed before are not landed again."""
+    store, feed, required = _landing(spark, tables_dir)
+    return landing.land_runs(store, feed, required).drop("cause")
+
+
+def download_feed(spark: SparkSession, tables_dir: str, run_id: int | None = None, address: str | None = None,
+                  page_limit: int = 1000) -> DataFrame:
+    """Download one run of the feed and land every response.
+
+    Pages come from ``address`` when it is given, and otherwise again from the landed
+    attempts of ``run_id`` (the earliest run by default)."""
+    store = TableStore(spark, job_folder(spark, "download"))
+    feed = _feed(spark, tables_dir)
+    run = feed_src.first_run(feed) if run_id is None else run_id
+    if address:
+        return download.download_run(store, download.LivePages(address, page_limit), run, page_limit)
+    attempts = feed.filter(F.col("run_id") == F.lit(run))
+    page_limit = attempts.agg(F.max("page_limit")).first()[0]
+    return download.download_run(store, download.ReplayedPages(attempts), run, page_limit, wait=lambda seconds: None)
+
+
+def catch_up_published_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every run that isn't loaded yet into the published site table, run after run.
 
-    A landing started in the same folder earlier, and stopped, is continued: runs it
-    committed are not landed again."""
-    store = TableStore(spark, job_folder(spark, "landing"))
+    The causes of failed runs are in the table ``landing_status`` of the same store."""
+    store = TableStore(spark, progress_folder(spark, "catch-up", table_path(tables_dir, "published_sites")))
+    if not store.exists("etl_log"):
+        store.commit(replace={published.TABLE: table_path(tables_dir, "published_sites"), "etl_log": table_path(tables_dir, "etl_log")}, base=0)
     required = feed_health.contract_names(_contract(spark, tables_dir))
-    status = landing.land_runs(store, _feed(spark, tables_dir), required)
-    return status.drop("cause")
+    report = published.catch_up(store, _site_rows(spark, tables_dir), _feed(spark, tables_dir), required, table_path(tables_dir, "site_rows"))
+    return report.drop("cause")
 
 
 def replay_published_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Land feed runs as an append-only raw table, one committed folder per run.
-
-Each run is checked first, in one pass over the fetch attempts and the decoded
-records: every counted page has an accepted attempt, the run has a record, and every
-required column occurs. The runs that pass and are not landed yet are decoded and
-written together, partitioned by ``run_id``, in one parallel write; each run's folder
-is then published as its own entry ``landed/<run_id>`` of the table store, all in one
-commit. Landing a run again replaces its entry, so its rows are never doubled; a stop
-before the commit leaves nothing visible, and the next start lands exactly the runs
-that are still missing. Only the per-run status rows (one per run) reach the driver.
+"""Land feed runs as an append-only raw table, partitioned by run.
+
+Each run is checked first, in one pass over the fetch attempts and the decoded records:
+every counted page has an accepted attempt, all records are objects, there is at least
+one, and every required column occurs. The pages of a run that passes are decoded and
+written in groups, and each group is committed by itself: after a stop, the next start
+lands only the groups that are missing. Once all are there, one commit makes the run
+visible. Landing a run again replaces its rows. Only one status row per run reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from caudal.sinks.store import TableStore
 from caudal.sources import feed as feed_src
 from caudal.spec import EXTRA_COLUMNS
 
-PREFIX = "landed/"
+LANDED, LANDING = "landed", "landing"
+PAGES_PER_COMMIT = 10_000
 STATUS_SCHEMA = "run_id bigint, status string, pages bigint, rows bigint, failed_offset bigint, cause string"
 
 
@@ -28,85 +28,103 @@ def landed_columns(required) -> list[str]:
     return list(required) + [c for c in EXTRA_COLUMNS if c not in required]
 
 
-def run_checks(feed: DataFrame, required) -> DataFrame:
-    """Per run of the feed: counted pages, the failed page offset, records and the
-    required columns no record carries."""
-    pages = feed_src.counted_pages(feed).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("failed_offset").alias("failed_offset")
-    )
-    records, _ = feed_src.decoded_records(feed, names=[])
-    # Records of one feed share a handful of key lists, so the set of lists is small.
-    per_run = records.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.flatten(F.collect_set(F.map_keys("record"))).alias("_keys")
-    )
+def run_checks(pages: DataFrame, feed: DataFrame, required) -> DataFrame:
+    """Per run with counted pages: their number, last offset and limit, the failed page offset,
+    the records, the first one that is not an object, and the required columns no record has."""
+    scanned = pages.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("failed_offset").alias("failed_offset"),
+        F.max("page_offset").alias("last_offset"), F.max("page_limit").alias("page_limit"))
+    bodies = feed_src.used_bodies(feed, pages.filter(F.col("failed_offset").isNull()))
+    records = feed_src.page_elements(bodies).select("run_id", "_seq", feed_src.record_map().alias("record"))
+    keys = F.when(F.col("record").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+        F.array_union(F.map_keys("record"), F.array(F.lit(""))))  # (an object without keys counts as well)
+    per_key = records.select("run_id", "_seq", F.explode(keys).alias("key")).groupBy("run_id", "key").agg(
+        F.min("_seq").alias("first"), F.count(F.lit(1)).alias("n"))
+    per_run = per_key.groupBy("run_id").agg(
+        F.collect_set("key").alias("_keys"), F.min(F.when(F.col("key").isNull(), F.col("first"))).alias("not_object"),
+        F.max(F.when(F.col("key") == "", F.col("n"))).alias("rows"))
     expected = F.array(*[F.lit(c) for c in required]) if required else F.array().cast("array<string>")
-    runs = feed.select("run_id").distinct()
-    return (
-        runs.join(pages, "run_id", "left")
-        .join(per_run, "run_id", "left")
-        .select(
-            "run_id",
-            F.coalesce("pages", F.lit(0)).alias("pages"),
-            "failed_offset",
-            F.coalesce("rows", F.lit(0)).alias("rows"),
-            F.filter(expected, lambda c: ~F.coalesce(F.array_contains(F.col("_keys"), c), F.lit(False))).alias("missing"),
-        )
-    )
-
-
-def run_status(feed: DataFrame, required) -> list[tuple]:
-    """One status row per run (see ``STATUS_SCHEMA``), in run order."""
-    out = []
-    for r in run_checks(feed, required).orderBy("run_id").collect():
-        if r.failed_offset is not None:
-            cause = f"page at offset {r.failed_offset} failed every attempt"
-        elif r.rows == 0:
-            cause = "the source returned no records"
-        elif r.missing:
-            cause = "required columns missing from every record: " + ", ".join(r.missing)
-        else:
-            cause = None
-        if cause:
-            out.append((r.run_id, "failed", 0, 0, r.failed_offset, cause))
-        else:
-            out.append((r.run_id, "landed", r.pages, r.rows, None, None))
-    return out
-
-
-def landed_runs(store: TableStore) -> set[int]:
-    return {int(name[len(PREFIX):]) for name in store.manifest()["tables"] if name.startswith(PREFIX)}
-
-
-def land_runs(store: TableStore, feed: DataFrame, required, runs=None, relaid: bool = False) -> DataFrame:
-    """Land the runs that pass their checks (all of them, or those in ``runs``).
-
-    Runs already landed are skipped unless ``relaid``, which replaces them. Returns
-    the status of every run of the feed.
+    return scanned.join(per_run, "run_id", "left").select(
+        "run_id", "pages", "failed_offset", "last_offset", "page_limit", F.coalesce("rows", F.lit(0)).alias("rows"), "not_object",
+        F.filter(expected, lambda c: ~F.coalesce(F.array_contains(F.col("_keys"), c), F.lit(False))).alias("missing"))
+
+
+def failure(check) -> str | None:
+    """Why a run must not land, from its row of ``run_checks`` (None for a run without pages)."""
+    if check is None:
+        return "the source returned no records"
+    if check.failed_offset is not None:
+        return f"page at offset {check.failed_offset} failed every attempt"
+    if check.not_object is not None:
+        return f"record {check.not_object} is not a JSON object"
+    if check.rows == 0:
+        return "the source returned no records"
+    if check.missing:
+        return "required columns missing from every record: " + ", ".join(check.missing)
+    return None
+
+
+def landed_runs(store: TableStore) -> dict[int, tuple[int, int]]:
+    """Pages and rows of each landed run."""
+    figures = store.manifest()["figures"]
+    return {int(run.removeprefix("run_id=")): tuple(figures[f"{LANDED}/{run}"]) for run in store.parts(LANDED)}
+
+
+def _land_run(store: TableStore, feed: DataFrame, pages: DataFrame, check, columns, pages_per_commit: int) -> None:
+    """Write the groups of pages of one run that aren't landed yet, then publish the run."""
+    run, width = f"run_id={check.run_id}", check.page_limit * pages_per_commit
+    own, done = pages.filter(F.col("run_id") == check.run_id), store.parts(f"{LANDING}/{run}")
+    for group in range(check.last_offset // width + 1):
+        if str(group) in done:
+            continue
+        some = own.filter(F.floor(F.col("page_offset") / width) == group)
+        records = feed_src.parse_objects(feed_src.page_elements(feed_src.used_bodies(feed, some)))
+        path, _ = store.stage(f"{LANDED}/{run}", feed_src.project_records(records, columns, keep=("_seq", "page_offset")))
+        store.commit(replace={f"{LANDING}/{run}/{group}": path})
+    groups = store.parts(f"{LANDING}/{run}")
+    store.commit(
+        replace={f"{LANDED}/{run}": [path for paths in groups.values() for path in paths]},
+        drop=[f"{LANDING}/{run}/{group}" for group in groups], figures={f"{LANDED}/{run}": [check.pages, check.rows]})
+
+
+def land_runs(store: TableStore, feed: DataFrame, required, relaid: bool = False,
+              pages_per_commit: int = PAGES_PER_COMMIT) -> DataFrame:
+    """Land the runs that pass their checks; one that fails lands nothing and stops no other.
+
+    Runs landed before are neither checked nor landed again unless ``relaid``, which
+    replaces them. Returns the status of every run of the feed, with the cause of each
+    failure, and keeps it in the table ``landing_status``.
     """
-    status = run_status(feed, required)
-    done = set() if relaid else landed_runs(store)
-    pending = [s[0] for s in status if s[1] == "landed" and s[0] not in done and (runs is None or s[0] in runs)]
-    if pending:
-        records, _ = feed_src.decoded_records(feed.filter(F.col("run_id").isin(pending)), names=[])
-        rows = feed_src.project_records(records, landed_columns(required))
-        path = store.stage_partitioned("_landing", rows, "run_id")
-        store.commit(replace={f"{PREFIX}{run}": f"{path}/run_id={run}" for run in pending})
-    return store.spark.createDataFrame(status, STATUS_SCHEMA)
+    runs = [r[0] for r in feed.select("run_id").distinct().orderBy("run_id").collect()]
+    known = {} if relaid else landed_runs(store)
+    new = feed.filter(F.col("run_id").isin([r for r in runs if r not in known]))
+    status = {run: (run, "landed", *known[run], None, None) for run in runs if run in known}
+    if len(status) < len(runs):
+        pages = feed_src.counted_pages(new)
+        checks = {r.run_id: r for r in run_checks(pages, new, required).collect()}
+        for run in runs:
+            if run in status:
+                continue
+            check = checks.get(run)
+            cause = failure(check)
+            if cause:
+                status[run] = (run, "failed", 0, 0, check and check.failed_offset, cause)
+            else:
+                _land_run(store, new, pages, check, landed_columns(required), pages_per_commit)
+                status[run] = (run, "landed", check.pages, check.rows, None, None)
+        table = store.spark.createDataFrame([status[run] for run in runs], STATUS_SCHEMA)
+        store.commit(replace={"landing_status": store.stage("landing_status", table.coalesce(1))[0]})
+    return store.spark.createDataFrame([status[run] for run in runs], STATUS_SCHEMA)
 
 
 def read_landed(store: TableStore, required) -> DataFrame:
     """The landed table: every landed run's rows with ``run_id``, ``_seq``,
     ``page_offset`` and the landed columns."""
-    cols = ["run_id", "_seq", "page_offset"] + landed_columns(required)
-    schema = "_seq bigint, page_offset bigint, " + ", ".join(f"`{c}` string" for c in landed_columns(required))
-    parts = [
-        store.spark.read.schema(schema).parquet(*paths).withColumn("run_id", F.lit(int(name[len(PREFIX):])).cast("long"))
-        for name, paths in sorted(store.manifest()["tables"].items())
-        if name.startswith(PREFIX)
-    ]
-    if not parts:
-        return store.spark.createDataFrame([], "run_id bigint, " + schema).select(*cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+    columns = landed_columns(required)
+    schema = "_seq bigint, page_offset bigint, " + ", ".join(f"`{c}` string" for c in columns) + ", run_id bigint"
+    paths = [path for paths in store.parts(LANDED).values() for path in paths]
+    if paths:
+        rows = store.spark.read.schema(schema).option("basePath", f"{store.root}/tables/{LANDED}").parquet(*paths)
+    else:
+        rows = store.spark.createDataFrame([], schema)
+    return rows.select("run_id", "_seq", "page_offset", *[F.col(f"`{c}`") for c in columns])

@@ -91,20 +91,6 @@ def rejects_sink(store: TableStore, raw: DataFrame, run_id: int, rules, spec: Si
     return store.spark.read.parquet(path)
 
 
-def merge_run_into_published(
-    store: TableStore, raw: DataFrame, run_id: int, table: str = "datos_limpios", spec: SiteSpec = REGISTRY
-) -> DataFrame:
-    """Upsert the run's sites (one per clean code) into the published table by clean
-    code and publish the result as the new table; returns it with ``_action``."""
-    base = store.manifest()["version"]
-    source = cleaning.site_records(run_arrivals(raw, run_id), spec=spec).select(*[F.col(q(c)) for c in CONTRACT_COLUMNS])
-    target = store.read(table)
-    merged = sync.merge_into(target, source, CONTRACT_COLUMNS, spec.key)
-    path, _ = store.stage(table, merged)
-    store.commit(replace={table: path}, base=base)
-    return store.spark.read.parquet(path)
-
-
 def refresh_if_changed(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
     """Publish, in one commit, each new table that differs from the stored one (missing,
     other columns or types, or other rows as a multiset). Returns table_name, changed."""
@@ -144,7 +130,7 @@ def atomic_load(
     ``raw_run`` holds the arrivals of one run. An empty clean or rejects table keeps
     the stored one. Returns table_name and rows written (1 for the audit row).
     """
-    started = started or datetime.now()
+    base, started = store.manifest()["version"], started or datetime.now()
     accepted, rejected = quality.split_rejects(raw_run, rules) if rules else (raw_run, None)
     staged, figures = {}, []
     path, n = store.stage("datos_crudos", data_only(raw_run, spec=spec))
@@ -164,7 +150,7 @@ def atomic_load(
             figures.append((name, rows))
     row = audit.audit_row(raw_run, store.read("etl_log"), fuente, started, datetime.now(), rejected=rejected_rows, spec=spec)
     log_path, _ = store.stage("etl_log", row)
-    store.commit(replace=staged, append={"etl_log": log_path})
+    store.commit(replace=staged, append={"etl_log": log_path}, base=base)
     figures.append(("etl_log", 1))
     return store.spark.createDataFrame(figures, "table_name string, rows bigint")
 

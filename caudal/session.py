@@ -6,6 +6,7 @@ make that explicit and find the shared folder for checkpoints and job output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,6 +58,21 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/caudal-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def progress_folder(spark: SparkSession, name: str, table: str) -> str:
+    """The folder under the shared checkpoint root where job ``name`` keeps its progress
+    with the stored table at path ``table``; a restart of the job finds it again.
+
+    It belongs to the path and the oldest file there, so that files added later continue
+    the job, while a table that was written anew starts it afresh.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f for f in fs.listStatus(path) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    oldest = min((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files) if files else ()
+    mark = hashlib.sha256(repr((fs.makeQualified(path).toString(), oldest)).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/caudal-{name}-{mark}"
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the session's own process found it.
 

@@ -8,6 +8,10 @@ is writing one new manifest, created only if absent, so a failed job leaves the
 previous manifest, and with it every previous table, in place; concurrent writers
 cannot both publish the same manifest number. Only the manifest text passes through
 the driver. Tables can also be registered from existing paths without copying.
+
+A table whose name has a slash is a part of the table before the slash: parts are
+replaced one by one and read together. A manifest also records figures by name, such as
+which runs were loaded, so that they become visible together with the tables.
 """
 
 from __future__ import annotations
@@ -61,11 +65,11 @@ class TableStore:
             stream.close()
 
     def manifest(self) -> dict:
-        """The current manifest: ``{"version": n, "tables": {name: [paths]}}``."""
+        """The current manifest: ``{"version": n, "tables": {name: [paths]}, "figures": {name: ...}}``."""
         numbers = self._manifest_numbers()
         if not numbers:
-            return {"version": 0, "tables": {}}
-        return json.loads(self._read_text(f"{self._manifest_dir()}/{numbers[-1]:012d}.json"))
+            return {"version": 0, "tables": {}, "figures": {}}
+        return {"figures": {}} | json.loads(self._read_text(f"{self._manifest_dir()}/{numbers[-1]:012d}.json"))
 
     def _publish(self, manifest: dict) -> None:
         """Write the manifest beside its place and move it there, so that no reader ever
@@ -95,10 +99,14 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         """The table as of the current manifest, or None when it was never published."""
-        paths = self.manifest()["tables"].get(name)
-        if paths is None:
-            return None
-        return self.spark.read.parquet(*paths)
+        paths = [path for part in self.parts(name).values() for path in part]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """Folders of table ``name`` by the name of its part ("" for a table without parts)."""
+        tables = self.manifest()["tables"]
+        found = {t[len(name) + 1:]: paths for t, paths in tables.items() if t.startswith(f"{name}/")}
+        return found | ({"": tables[name]} if name in tables else {})
 
     def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` to a new folder of table ``name``; nothing is published yet.
@@ -110,11 +118,14 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         return path, int(obs.get["rows"])
 
-    def stage_partitioned(self, name: str, df: DataFrame, column: str) -> str:
-        """Write ``df`` partitioned by ``column`` to a new folder; nothing is published."""
+    def stage_partitioned(self, name: str, df: DataFrame, column: str) -> dict[str, str]:
+        """Write ``df`` partitioned by ``column`` to a new folder; nothing is published.
+
+        Returns the folder of each value that occurs."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
         df.write.partitionBy(column).parquet(path)
-        return path
+        folders = [st.getPath().getName() for st in self._fs(path).listStatus(self._Path(path)) if st.isDirectory()]
+        return {f.split("=", 1)[1]: f"{path}/{f}" for f in folders if f.startswith(f"{column}=")}
 
     def discard(self, path: str) -> None:
         """Delete a folder this store staged and never published."""
@@ -125,8 +136,10 @@ class TableStore:
             raise ValueError(f"{path} is published")
         self._fs(path).delete(self._Path(path), True)
 
-    def commit(self, replace: dict | None = None, append: dict | None = None, retries: int = 3, base: int | None = None) -> dict:
-        """Publish replaced tables and appended folders in one new manifest.
+    def commit(self, replace: dict | None = None, append: dict | None = None, drop=(), figures: dict | None = None,
+               retries: int = 3, base: int | None = None) -> dict:
+        """Publish replaced tables, appended folders and figures in one new manifest, without
+        the tables in ``drop`` (their files stay).
 
         ``base`` is the version that what is published was computed from; if another
         commit came in between, nothing is published and ``StoreConflict`` is raised.
@@ -135,12 +148,12 @@ class TableStore:
             current = self.manifest()
             if base is not None and current["version"] != base:
                 raise StoreConflict(f"version {base} was replaced by {current['version']}")
-            tables = {k: list(v) for k, v in current["tables"].items()}
+            tables = {k: list(v) for k, v in current["tables"].items() if k not in drop}
             for name, paths in (replace or {}).items():
                 tables[name] = [paths] if isinstance(paths, str) else list(paths)
             for name, paths in (append or {}).items():
                 tables[name] = tables.get(name, []) + ([paths] if isinstance(paths, str) else list(paths))
-            new = {"version": current["version"] + 1, "tables": tables}
+            new = {"version": current["version"] + 1, "tables": tables, "figures": current["figures"] | (figures or {})}
             try:
                 self._publish(new)
                 return new

@@ -9,10 +9,16 @@ worked out; bodies are joined back once, by ``fetch_id``, and decoded where they
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caudal.functions.json_text import values_as_text
+from caudal.session import checkpoint_root, share_package
+
 ATTEMPT_ORDER = ("attempt", "requested_at", "fetch_id")
+# Offsets whose record counts are added up in one task.
+BLOCK_OFFSETS = 1_000_000
 
 
 class FeedRunFailed(Exception):
@@ -21,13 +27,16 @@ class FeedRunFailed(Exception):
 
 
 def element_count(body) -> Column:
-    """Elements of a JSON array body; null for any other text, a cut-off array or null.
+    """Elements of a body that is one whole JSON array; null for any other text or null.
 
-    ``json_array_length`` walks the whole array, so a truncated body is caught, but it
-    does not look behind it; the last character tells whether the text goes on.
+    Spark's JSON functions don't look behind the first value. So the body becomes the
+    first element of an array whose second one is a mark made from the body: only behind
+    a body that is a single value is the mark in its place.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(F.endswith(F.rtrim(b, F.lit(" \t\r\n")), F.lit("]")), F.json_array_length(b))
+    mark = F.hex(F.xxhash64(b))
+    marked = F.concat(F.lit("["), b, F.lit(',"'), mark, F.lit('"]'))
+    return F.when(F.get_json_object(marked, "$[1]") == mark, F.json_array_length(b))
 
 
 def is_accepted(status="http_status", body="body") -> Column:
@@ -71,19 +80,38 @@ def counted_pages(feed: DataFrame) -> DataFrame:
     smallest counted page without an accepted attempt (null when the scan succeeds);
     ``page_start`` is the number of records in earlier counted pages, so that
     ``page_start + pos`` numbers records 0 to n-1 without gaps after short pages.
-    The windows run over one row per page, never over records or bodies.
+
+    The page choices (narrow, one row per page) are checkpointed, since they are used
+    several times. Ends come from an aggregation and starts from sums over blocks of
+    offsets, so no task holds all pages of a run.
     """
-    pages = page_choices(feed)
-    run = Window.partitionBy("run_id")
-    end = F.min(F.when(F.col("records") == 0, F.col("page_offset"))).over(run)
-    counted = pages.withColumn("_end", end).filter(F.col("_end").isNull() | (F.col("page_offset") < F.col("_end")))
-    before = Window.partitionBy("run_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.select(
+    checkpoint_root(feed.sparkSession)
+    pages = page_choices(feed).checkpoint()
+    ends = run_ends(pages)
+    block = F.floor(F.col("page_offset") / BLOCK_OFFSETS).alias("_block")
+    counted = pages.join(F.broadcast(ends), "run_id").filter(
+        F.col("end_offset").isNull() | (F.col("page_offset") < F.col("end_offset"))).select("*", block)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    sums = counted.groupBy("run_id", "_block").agg(F.sum("records").alias("_sum"))
+    blocks = sums.select("run_id", "_block", F.sum("_sum").over(
+        earlier(Window.partitionBy("run_id").orderBy("_block"))).alias("_before"))
+    inside = F.sum("records").over(earlier(Window.partitionBy("run_id", "_block").orderBy("page_offset")))
+    return counted.withColumn("_inside", inside).join(blocks, ["run_id", "_block"]).select(
         "run_id", "page_offset", "attempts", "page_limit", "used_fetch_id", "records",
-        F.col("_end").isNotNull().alias("end_marker"),
-        F.min(F.when(F.col("used_fetch_id").isNull(), F.col("page_offset"))).over(run).alias("failed_offset"),
-        F.coalesce(F.sum("records").over(before), F.lit(0)).cast("long").alias("page_start"),
+        F.col("end_offset").isNotNull().alias("end_marker"), "failed_offset",
+        (F.coalesce("_before", F.lit(0)) + F.coalesce("_inside", F.lit(0))).cast("long").alias("page_start"),
+    )
+
+
+def run_ends(pages: DataFrame) -> DataFrame:
+    """Per run of ``page_choices``: the first empty page, and the first page before it that
+    no attempt fetched (each null when there is none)."""
+    first = pages.groupBy("run_id").agg(
+        F.min(F.when(F.col("records") == 0, F.col("page_offset"))).alias("end_offset"),
+        F.min(F.when(F.col("used_fetch_id").isNull(), F.col("page_offset"))).alias("_failed"),
     )
+    before_end = F.col("end_offset").isNull() | (F.col("_failed") < F.col("end_offset"))
+    return first.select("run_id", "end_offset", F.when(before_end, F.col("_failed")).alias("failed_offset"))
 
 
 def used_bodies(feed: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -98,9 +126,8 @@ def used_bodies(feed: DataFrame, pages: DataFrame | None = None) -> DataFrame:
 
 
 def run_scan_ok(feed: DataFrame) -> DataFrame:
-    """Runs whose scan reaches the end of the feed without an exhausted page."""
-    pages = counted_pages(feed)
-    return pages.groupBy("run_id").agg(F.min("failed_offset").alias("_f")).filter(F.col("_f").isNull()).select("run_id")
+    """Runs whose scan reaches the end of the feed without an exhausted page, empty ones included."""
+    return run_ends(page_choices(feed)).filter(F.col("failed_offset").isNull()).select("run_id")
 
 
 def fail_on_scan_error(df: DataFrame) -> DataFrame:
@@ -126,25 +153,47 @@ def scan_run(feed: DataFrame, run_id: int) -> DataFrame:
     return rows.select("page_offset", "attempts", "body")
 
 
+# A JSON string, and what tells that Spark would write a value anew: a fraction, an
+# exponent, a negative zero, or a value that is itself an array or object.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+REWRITTEN_VALUE = r"[0-9][.eE]|-0|:\s*[\[{]"
+
+
+def exact_body(body: Column) -> Column:
+    """The body with values that Spark would write anew given as strings of their own text.
+
+    Only bodies that have such values leave the JVM.
+    """
+    as_written = F.pandas_udf(lambda bodies: pd.Series([b if b is None else values_as_text(b) for b in bodies], dtype=object), "string")
+    rewritten = F.regexp_like(F.regexp_replace(body, JSON_STRING, ""), F.lit(REWRITTEN_VALUE))
+    return F.coalesce(as_written(F.when(rewritten, body)), body)
+
+
 def page_elements(bodies: DataFrame) -> DataFrame:
     """One row per array element of each used body: run_id, page_offset, pos, _seq and
     the element's JSON text."""
-    return bodies.select(
-        "run_id", "page_offset", "page_start",
-        F.posexplode(F.from_json("body", "array<string>")).alias("pos", "element"),
+    share_package(bodies.sparkSession)
+    exact = bodies.select("run_id", "page_offset", "page_start", exact_body(F.col("body")).alias("body"))
+    return exact.select(
+        "run_id", "page_offset", "page_start", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "element"),
     ).select(
         "run_id", "page_offset", F.col("pos").cast("int").alias("pos"),
         (F.col("page_start") + F.col("pos")).alias("_seq"), "element",
     )
 
 
+def record_map(element="element") -> Column:
+    """The fields of a JSON object as text, or null for any other value."""
+    return F.from_json(element, "map<string,string>")
+
+
 def parse_objects(elements: DataFrame) -> DataFrame:
     """Parse each element into a string map; an element that is not an object fails.
 
-    Strings are decoded, numbers, booleans and nested values keep their JSON text, and
-    a JSON null gives a null value.
+    Strings are decoded, numbers, booleans and nested values keep their JSON text as
+    written, and a JSON null gives a null value.
     """
-    m = F.from_json("element", "map<string,string>")
+    m = record_map()
     message = F.concat(
         F.lit("run "), F.col("run_id").cast("string"), F.lit(": record "),
         F.col("_seq").cast("string"), F.lit(" is not a JSON object"),
@@ -221,20 +270,6 @@ def row_ordinal(feed: DataFrame, run_id: int) -> DataFrame:
     return page_elements(bodies).select("page_offset", "pos", "_seq")
 
 
-def union_pages(frames) -> DataFrame:
-    """Stack separately decoded pages by column name; missing columns become null and
-    nothing is deduplicated. Every column is cast to text first, so a column typed as a
-    number on one page and as text on another does not fail the union."""
-    frames = list(frames)
-    if not frames:
-        raise ValueError("union_pages needs at least one frame")
-    texts = [f.select(*[F.col(f"`{c}`").cast("string").alias(c) if t != "string" else F.col(f"`{c}`") for c, t in f.dtypes]) for f in frames]
-    out = texts[0]
-    for f in texts[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def page_tables(feed: DataFrame, run_id: int, names) -> DataFrame:
     """Every used page of a run decoded on its own keys and combined by name, as one scan:
     a key a page lacks reads as null from that page's maps, the same as a union of

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.sources.feed import is_accepted
+from caudal.sources.feed import exact_body, is_accepted, record_map
 from caudal.streaming.updates import latest, write_updates
 
 MAX_ATTEMPTS = 5
@@ -35,11 +35,11 @@ def page_records(pages: DataFrame, columns) -> DataFrame:
     column per name (null when absent or JSON null, JSON text for non-strings). An
     empty array gives one marker row with a null ``pos``, so that it still replaces an
     older version of its page."""
-    used = pages.filter(F.col("_used").isNotNull())
+    used = pages.filter(F.col("_used").isNotNull()).select("run_id", "page_offset", exact_body(F.col("_used.body")).alias("body"))
     elements = used.select(
-        "run_id", "page_offset", F.posexplode_outer(F.from_json(F.col("_used.body"), "array<string>")).alias("pos", "element")
+        "run_id", "page_offset", F.posexplode_outer(F.from_json("body", "array<string>")).alias("pos", "element")
     )
-    record = F.from_json("element", "map<string,string>")
+    record = record_map()
     return elements.select(
         "run_id", "page_offset", F.col("pos").cast("int").alias("pos"),
         *[record[F.lit(c)].alias(c) for c in columns],
