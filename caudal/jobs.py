@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import dates, text
-from caudal.operators import audit, cleaning, entities, feed_health, history, quality, reports, sync
-from caudal.plans import landing, load, published
+from caudal.functions.contacts import normalized_municipality_code
+from caudal.operators import audit, cleaning, entities, feed_health, history, locations, matching, providers, quality, recovery, reports, sync
+from caudal.plans import landing, load, model, published
 from caudal.sinks.store import TableStore
 from caudal.sources import download
 from caudal.sources import feed as feed_src
@@ -592,3 +593,72 @@ def contact_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def department_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department names that disagree with the department prefix of site municipality codes."""
     return quality.department_code_conflicts(_site_rows(spark, tables_dir))
+
+
+# --- repairs and linked tables ---------------------------------------------------------------
+
+def restore_missing_site_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site codes for rows that arrived without one, found by provider and address.
+
+    The raw rows of every run with restored codes are written as ``restored_site_rows``."""
+    raw = _site_rows(spark, tables_dir)
+    folder = job_folder(spark, "restored-codes")
+    recovery.restore_missing_site_codes(raw).write.parquet(f"{folder}/codes")
+    codes = spark.read.parquet(f"{folder}/codes")
+    recovery.with_restored_codes(raw, codes).write.partitionBy("run_id").parquet(f"{folder}/restored_site_rows")
+    return codes
+
+
+def recover_missing_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails and phones that a run's clean sites lack, from the nearest earlier run.
+
+    The clean sites of every run with recovered contacts are written as ``completed_sites``."""
+    raw = _site_rows(spark, tables_dir)
+    recovery.with_recovered_contacts(raw).write.partitionBy("run_id").parquet(f"{job_folder(spark, 'recovered-contacts')}/completed_sites")
+    return recovery.recover_missing_contacts(raw)
+
+
+def consolidate_site_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete record per run and site, merged from all of its rows."""
+    return recovery.consolidate_site_records(_site_rows(spark, tables_dir))
+
+
+def provider_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per run and provider, with the values that most of its sites give."""
+    return providers.provider_directory(_site_rows(spark, tables_dir))
+
+
+def site_location_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites whose municipality or department differs between runs of either landed table."""
+    return locations.site_location_conflicts(_site_rows(spark, tables_dir), read_table(spark, tables_dir, "site_locations"))
+
+
+def correct_site_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipality and department of every landed row, repaired from the rows of its run."""
+    return locations.correct_site_locations({name: read_table(spark, tables_dir, name) for name in ("site_rows", "site_locations")})
+
+
+def cutoff_lag_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the registry cut-off of each department's sites trails that of the run."""
+    return reports.cutoff_lag_by_department(_site_rows(spark, tables_dir))
+
+
+def match_facility_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site codes of the newest run for the facilities of the published table, by name and place."""
+    raw = _site_rows(spark, tables_dir)
+    listed = read_table(spark, tables_dir, "published_sites").withColumn("municipality_code", normalized_municipality_code("municipiosede"))
+    newest = raw.filter(F.col("run_id") == F.lit(_newest_run(raw)))
+    return matching.match_facilities(matching.facility_names(listed), matching.registered_names(newest))
+
+
+def build_registry_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site versions, provider versions and the presence of each site per run, as linked tables."""
+    return model.build_registry_model(TableStore(spark, job_folder(spark, "model")), _site_rows(spark, tables_dir))
+
+
+def withdraw_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Take one run (the second newest by default) out of the published site table."""
+    raw = _site_rows(spark, tables_dir)
+    if run_id is None:
+        run_id = raw.filter(F.col("run_id") < F.lit(_newest_run(raw))).agg(F.max("run_id")).first()[0]
+    return published.withdraw_run(_store(spark, tables_dir, "withdraw", published_as=published.TABLE), raw, run_id)

@@ -123,12 +123,10 @@ def published_drift(published: DataFrame, raw: DataFrame, spec: SiteSpec = REGIS
 
 def cutoffs(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     """Non-blank arrivals with the raw cut-off text and its standardized form ``cut_off``."""
-    rows = arrivals(raw)
-    data = spec.data_columns(rows.columns)
-    kept = rows.filter(~all_null(rows, data)).select(
+    kept = raw.filter(~all_null(raw, spec.data_columns(raw.columns))).select(
         "run_id", "_seq", CODE, F.col(q(DATE_COLUMN)).cast("string").alias("_raw_cut_off")
     )
-    return with_standard_datetime(kept, "_raw_cut_off", "cut_off")
+    return with_standard_datetime(arrivals(kept), "_raw_cut_off", "cut_off")
 
 
 def run_cut_offs(rows: DataFrame) -> DataFrame:
@@ -152,7 +150,9 @@ def late_cutoff_rows(raw: DataFrame, max_days: int = 31, spec: SiteSpec = REGIST
 
 
 def run_cutoff_summary(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per run: the run cut-off, parsed, unparsable and missing cut-offs, and their range."""
+    """Per run: the run cut-off, parsed, unparsable and missing cut-offs, and their range.
+
+    A run with nothing but blank rows has zeros."""
     rows = cutoffs(raw, spec=spec)
     counts = rows.groupBy("run_id").agg(
         F.count("cut_off").alias("parsed"),
@@ -161,6 +161,19 @@ def run_cutoff_summary(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
         F.min("cut_off").alias("earliest"),
         F.max("cut_off").alias("latest"),
     )
-    return counts.join(run_cut_offs(rows), "run_id", "left").select(
-        "run_id", "run_cut_off", "parsed", "unparsed", "missing", "earliest", "latest"
+    figures = F.broadcast(counts.join(run_cut_offs(rows), "run_id", "left"))
+    return raw.select("run_id").distinct().join(figures, "run_id", "left").select(
+        "run_id", "run_cut_off", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("parsed", "unparsed", "missing")], "earliest", "latest"
     )
+
+
+def cutoff_lag_by_department(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Per run and department: how many days the cut-off of its sites trails the run's.
+
+    A site ahead of the run counts with a negative lag, one without a date has none."""
+    usual = F.broadcast(run_cut_offs(cutoffs(raw, spec=spec)))
+    sites = site_records(raw, spec=spec).select("run_id", DEPT, DATE_COLUMN).join(usual, "run_id", "left")
+    lagging = sites.withColumn("lag", F.datediff("run_cut_off", F.to_date(DATE_COLUMN)))
+    return lagging.groupBy("run_id", DEPT).agg(
+        F.max("run_cut_off").alias("run_cut_off"), F.count(F.lit(1)).alias("sites"), F.count_if(F.col("lag").isNull()).alias("undated_sites"),
+        F.count_if(F.col("lag") > 0).alias("trailing_sites"), F.mean("lag").alias("mean_lag_days"), F.max("lag").cast("int").alias("max_lag_days"))

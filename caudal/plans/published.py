@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.operators import audit, cleaning
@@ -141,3 +141,35 @@ def _load(store: TableStore, raw_run: DataFrame, run: int, fuente: str, spec: Si
     figures = {"rows_read": read, "rows_clean": inserted - read} | merge.counts
     publish_merge(store, merge, base, append={"etl_log": store.stage("etl_log", row)[0]}, figures={f"{LOADED}/{run}": figures})
     return figures
+
+
+def withdraw_run(store: TableStore, landed: DataFrame, run_id: int, table: str = TABLE, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Publish the table as if ``run_id`` had never been merged, and report the codes this changes.
+
+    ``store`` holds the table as it was before the first run of ``landed``. Merging runs in
+    order leaves each code with its row of the newest run that has it, or else with the rows
+    it had at first. So the table without a run needs no replay: it is each code's newest row
+    among the other runs, and the first table's rows of all other codes.
+    """
+    checkpoint_root(store.spark)
+    base, columns = store.manifest()["version"], [q(c) for c in CONTRACT_COLUMNS]
+    sites = cleaning.site_records(landed, spec=spec).select("run_id", *columns)
+    key = q(spec.key)
+    order = Window.partitionBy(key).orderBy(F.desc("run_id"))
+    newest = lambda rows: rows.withColumn("_n", F.row_number().over(order)).filter("_n = 1").drop("_n")
+    first = store.read(table).select(F.lit(None).cast("long").alias("run_id"), *columns)
+    merged = newest(sites.filter(F.col("run_id") != run_id))
+    after = merged.unionByName(first.join(merged.select(key), spec.key, "left_anti"))
+    path, _ = store.stage(table, after)
+    after = store.spark.read.parquet(path)
+
+    later = sites.filter(F.col("run_id") > run_id).select(key).distinct()
+    gone = sites.filter(F.col("run_id") == run_id).join(later, spec.key, "left_anti").select(
+        key, F.struct(*columns).alias("withdrawn"))
+    found = gone.join(after.select(key, "run_id", F.struct(*columns).alias("row")), spec.key, "left").groupBy(key).agg(
+        F.count("row").alias("rows_after"), F.max("run_id").alias("restored_run"),
+        F.bool_and(F.col("row").eqNullSafe(F.col("withdrawn"))).alias("_same"))
+    report = found.filter(~(F.col("_same") & (F.col("rows_after") == 1))).select(
+        key, F.when(F.col("rows_after") == 0, "removed").otherwise("reverted").alias("effect"), "rows_after", "restored_run").checkpoint()
+    store.commit(replace={table: path}, base=base)
+    return report
