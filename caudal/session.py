@@ -83,3 +83,14 @@ def share_package(spark: SparkSession) -> None:
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if here not in known.split(os.pathsep):
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [here, known]))
+
+
+def return_worker_memory(spark: SparkSession) -> None:
+    """Let Python workers give freed memory back to the system.
+
+    Executors keep idle workers for the next stage. By default their allocator keeps most of
+    what large arrays took, which the executor then lacks. Settles for workers started later.
+    """
+    spark.sparkContext.environment |= {
+        "MALLOC_MMAP_THRESHOLD_": str(1 << 20), "MALLOC_TRIM_THRESHOLD_": str(1 << 24), "MALLOC_ARENA_MAX": "2",
+        "ARROW_DEFAULT_MEMORY_POOL": "system"}

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from caudal.llm import attention, decontamination, mixing, ngram_join, token_files
 from caudal.llm.common import materialize, read_table
 from caudal.llm.tokens import tokenizer_file
-from caudal.session import share_package
+from caudal.session import return_worker_memory, share_package
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    share_package(spark)
+    return_worker_memory(spark)  # the stages share their workers, and some need much for a while
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    share_package(spark)
+    _prepare_workers(spark)
     model = attention.train(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return docs.where(attention.quality_score(model, F.col("text")) >= 0.5)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    share_package(spark)
+    _prepare_workers(spark)
     groups = ngram_join.similar_groups(docs)
     others = materialize(groups.where("doc_id != component_id").select("doc_id"), "similar-others")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
@@ -43,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write token files and list the documents in them."""
-    share_package(spark)
+    _prepare_workers(spark)
     return token_files.read_token_files(token_files.write_token_files(docs, tokenizer_file()))
 
 
