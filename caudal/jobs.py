@@ -123,9 +123,13 @@ def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.withColumn("fecha_corte_reps", dates.format_datetime("cut_off_at"))
 
 
-def clean_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean site rows of every landed run, each run cleaned on its own."""
-    return cleaning.clean_sites(_site_rows(spark, tables_dir))
+def _of_run(rows: DataFrame, run_id: int | None) -> DataFrame:
+    return rows if run_id is None else rows.filter(F.col("run_id") == F.lit(run_id))
+
+
+def clean_sites(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The clean site rows of one landed run, or of every run, each cleaned on its own."""
+    return cleaning.clean_sites(_of_run(_site_rows(spark, tables_dir), run_id))
 
 
 # --- data-quality counts and reports -----------------------------------------------
@@ -171,7 +175,7 @@ def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per data column over all arrivals: bigint, double or string."""
-    return quality.infer_column_types(cleaning.arrivals(_site_rows(spark, tables_dir)))
+    return quality.infer_column_types(_site_rows(spark, tables_dir))
 
 
 def long_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,16 +218,16 @@ def municipality_code_normalization(spark: SparkSession, tables_dir: str) -> Dat
     return quality.municipality_code_normalization(_site_rows(spark, tables_dir))
 
 
-def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every arrival of every run with the first failing rule, writing accepted and
-    rejected rows as two tables, and read the labelled rows back."""
-    rows = cleaning.arrivals(_site_rows(spark, tables_dir))
-    rules = [quality.no_key_rule(), quality.bad_email_rule()]
+def split_rejects(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Label every arrival (of one run, or of all) with the first failing rule.
+
+    Rows are labelled once and written as two outputs, accepted and rejected rows."""
+    rows = cleaning.arrivals(_of_run(_site_rows(spark, tables_dir), run_id))
+    labelled = quality.label_rejects(rows, [quality.no_key_rule(), quality.bad_email_rule()])
     folder = job_folder(spark, "split-rejects")
-    accepted, rejected = quality.split_rejects(rows, rules)
-    accepted.withColumn("razon_rechazo", F.lit(None).cast("string")).write.parquet(f"{folder}/accepted")
-    rejected.write.parquet(f"{folder}/rejected")
-    return spark.read.parquet(f"{folder}/accepted").unionByName(spark.read.parquet(f"{folder}/rejected"))
+    outcome = F.when(F.col("razon_rechazo").isNull(), "accepted").otherwise("rejected")
+    labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    return spark.read.schema(labelled.schema.add("outcome", "string")).parquet(folder).drop("outcome")
 
 
 # --- the paged feed -------------------------------------------------------------------

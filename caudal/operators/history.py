@@ -38,7 +38,7 @@ def run_sites(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
 def _shift_to_next(sites: DataFrame, runs: DataFrame) -> DataFrame:
     """The sites of each run relabelled with the run that follows it."""
     nxt = runs.filter(F.col("prev_run").isNotNull()).select(F.col("prev_run").alias("run_id"), F.col("run_id").alias("_next"))
-    return sites.join(nxt, "run_id").drop("run_id").withColumnRenamed("_next", "run_id")
+    return sites.join(F.broadcast(nxt), "run_id").drop("run_id").withColumnRenamed("_next", "run_id")
 
 
 def _differing(cols, left: str = "n", right: str = "o") -> Column:
@@ -50,7 +50,7 @@ def paired_runs(raw: DataFrame, cols, how: str = "full_outer", spec: SiteSpec =
     """Each run's sites next to the previous run's, joined on the clean code."""
     runs = run_sequence(raw)
     sites = run_sites(raw, spec).select("run_id", CODE, *[c for c in cols if c != CODE])
-    later = sites.join(runs.filter(F.col("prev_run").isNotNull()).select("run_id"), "run_id", "left_semi")
+    later = sites.join(F.broadcast(runs.filter(F.col("prev_run").isNotNull()).select("run_id")), "run_id", "left_semi")
     prev = _shift_to_next(sites, runs)
     return later.withColumn("_n", F.lit(1)).alias("n").join(prev.withColumn("_o", F.lit(1)).alias("o"), ["run_id", CODE], how)
 
@@ -93,7 +93,7 @@ def site_history(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     """
     runs = run_sequence(raw)
     content = [c for c in CONTENT_COLUMNS if c != CODE]
-    sites = run_sites(raw, spec).select("run_id", CODE, *content).join(runs.select("run_id", "run_index"), "run_id")
+    sites = run_sites(raw, spec).select("run_id", CODE, *content).join(F.broadcast(runs.select("run_id", "run_index")), "run_id")
     w = Window.partitionBy(CODE).orderBy("run_index")
     body = F.struct(*content)
     starts = sites.withColumn(
@@ -109,7 +109,7 @@ def site_history(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
         F.any_value(body).alias("_c"),
     )
     newest = runs.select(F.col("run_id").alias("last_run"), F.col("is_newest").alias("current"))
-    return versions.join(newest, "last_run").select(
+    return versions.join(F.broadcast(newest), "last_run").select(
         CODE, "first_run", "last_run", "current",
         *[F.col(f"_c.{c}").alias(c) for c in content],
     )
@@ -122,7 +122,7 @@ def latest_site_snapshot(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame
     sites = run_sites(raw, spec)
     latest = sites.groupBy(CODE).agg(F.max_by(F.struct("run_id", *[F.col(q(c)) for c in cols]), "run_id").alias("_r"))
     newest = run_sequence(raw).select(F.col("run_id").alias("last_run"), F.col("is_newest").alias("open"))
-    return latest.withColumn("last_run", F.col("_r.run_id")).join(newest, "last_run").select(
+    return latest.withColumn("last_run", F.col("_r.run_id")).join(F.broadcast(newest), "last_run").select(
         *[F.col(f"_r.{c}").alias(c) if c != CODE else F.col(CODE) for c in CONTRACT_COLUMNS],
         "last_run", "open",
     )

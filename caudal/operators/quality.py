@@ -216,29 +216,32 @@ NUMBER_LITERAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def infer_column_types(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per data column: 'bigint', 'double' or 'string', as a JSON feed reader would type it."""
+    """Per data column: 'bigint', 'double' or 'string', as a JSON feed reader would type it.
+
+    Whole numbers beyond BIGINT stay text, unless nulls or fractions make the column 'double'
+    anyway. Rows landed twice change no type, so they are not looked for."""
     data = spec.data_columns(raw.columns)
     aggs = []
     for c in data:
         v = F.col(q(c)).cast("string")
         d = v.try_cast("double")
-        whole = v.try_cast("bigint").isNotNull() | (
-            (d == F.floor(d)) & (F.abs(d) < F.lit(9.223372036854775807e18))
-        )
+        whole = d == F.floor(d)
+        fits = v.try_cast("bigint").isNotNull() | (whole & (F.abs(d) < F.lit(9.223372036854775807e18)))
+        every = lambda test: F.coalesce(F.bool_and(F.when(v.isNotNull(), test)), F.lit(True))
         aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.count_if(v.isNull()).alias(f"{c}__nulls"),
-            F.coalesce(F.bool_and(F.when(v.isNotNull(), F.regexp_like(v, F.lit(NUMBER_LITERAL)))), F.lit(True)).alias(f"{c}__num"),
-            F.coalesce(F.bool_and(F.when(v.isNotNull(), whole)), F.lit(True)).alias(f"{c}__whole"),
+            F.max(v.isNotNull()).alias(f"{c}__any"), F.max(v.isNull()).alias(f"{c}__nulls"),
+            every(F.regexp_like(v, F.lit(NUMBER_LITERAL))).alias(f"{c}__numbers"),
+            every(F.coalesce(whole, F.lit(False))).alias(f"{c}__whole"), every(F.coalesce(fits, F.lit(False))).alias(f"{c}__fits"),
         ]
     stats = raw.agg(*aggs)
+    of = lambda c, name: F.coalesce(F.col(f"{c}__{name}"), F.lit(False))
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
-            F.when(F.col(f"{c}__n") == 0, "string")
-            .when(~F.col(f"{c}__num"), "string")
-            .when((F.col(f"{c}__nulls") == 0) & F.col(f"{c}__whole"), "bigint")
-            .otherwise("double").alias("inferred_type"),
+            F.when(~of(c, "any") | ~of(c, "numbers"), "string")
+            .when(of(c, "nulls") | ~of(c, "whole"), "double")
+            .when(of(c, "fits"), "bigint")
+            .otherwise("string").alias("inferred_type"),
         )
         for c in data
     ])

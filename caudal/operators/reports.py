@@ -55,7 +55,8 @@ def provider_site_counts(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame
     """Providers per run with their sites, departments, share of the run and dense rank.
 
     The rank of a count is one plus the number of larger distinct counts in the run,
-    computed over the few distinct counts rather than over all providers.
+    computed over the distinct counts rather than over all providers. There are few of
+    them: k distinct counts take at least k * k / 2 sites.
     """
     sites = site_records(raw, spec=spec)
     per_provider = sites.groupBy("run_id", PROVIDER).agg(
@@ -68,7 +69,7 @@ def provider_site_counts(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame
     ranks = counts.withColumn("rank", F.dense_rank().over(Window.partitionBy("run_id").orderBy(F.desc("sites"))))
     return (
         per_provider.join(F.broadcast(run_totals), "run_id")
-        .join(ranks, ["run_id", "sites"])
+        .join(F.broadcast(ranks), ["run_id", "sites"])
         .select(
             "run_id",
             PROVIDER,

@@ -45,7 +45,8 @@ def raw_table(raw: DataFrame, run_id: int, cols=None, spec: SiteSpec = REGISTRY)
 
 
 def clean_table(raw: DataFrame, run_id: int, cols=None, spec: SiteSpec = REGISTRY) -> DataFrame:
-    return data_only(cleaning.clean_sites(run_arrivals(raw, run_id), spec=spec), cols, spec)
+    """The run's clean rows; cleaning keeps one row per code, so landed copies need no step of their own."""
+    return data_only(cleaning.clean_sites(raw.filter(F.col("run_id") == F.lit(run_id)), spec=spec), cols, spec)
 
 
 def replace_unless_empty(store: TableStore, tables: dict[str, DataFrame], keep_when_empty=None) -> DataFrame:
