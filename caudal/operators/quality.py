@@ -221,31 +221,21 @@ def infer_column_types(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     Whole numbers beyond BIGINT stay text, unless nulls or fractions make the column 'double'
     anyway. Rows landed twice change no type, so they are not looked for."""
     data = spec.data_columns(raw.columns)
-    aggs = []
-    for c in data:
-        v = F.col(q(c)).cast("string")
-        d = v.try_cast("double")
-        whole = d == F.floor(d)
-        fits = v.try_cast("bigint").isNotNull() | (whole & (F.abs(d) < F.lit(9.223372036854775807e18)))
-        every = lambda test: F.coalesce(F.bool_and(F.when(v.isNotNull(), test)), F.lit(True))
-        aggs += [
-            F.max(v.isNotNull()).alias(f"{c}__any"), F.max(v.isNull()).alias(f"{c}__nulls"),
-            every(F.regexp_like(v, F.lit(NUMBER_LITERAL))).alias(f"{c}__numbers"),
-            every(F.coalesce(whole, F.lit(False))).alias(f"{c}__whole"), every(F.coalesce(fits, F.lit(False))).alias(f"{c}__fits"),
-        ]
-    stats = raw.agg(*aggs)
-    of = lambda c, name: F.coalesce(F.col(f"{c}__{name}"), F.lit(False))
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(~of(c, "any") | ~of(c, "numbers"), "string")
-            .when(of(c, "nulls") | ~of(c, "whole"), "double")
-            .when(of(c, "fits"), "bigint")
-            .otherwise("string").alias("inferred_type"),
-        )
-        for c in data
-    ])
-    return stats.select(F.explode(rows).alias("r")).select("r.column_name", "r.inferred_type")
+    cells = _unpivot(raw.select(*[F.col(q(c)).cast("string").alias(c) for c in data]), [], data)
+    number = F.col("value").try_cast("double")
+    rated = cells.select(
+        "column_name", F.col("value").isNull().alias("missing"), F.regexp_like("value", F.lit(NUMBER_LITERAL)).alias("number"),
+        (number == F.floor(number)).alias("whole"), F.col("value").try_cast("bigint").isNotNull().alias("fits"),
+        (F.abs(number) < F.lit(9.223372036854775807e18)).alias("small"))
+    types = rated.groupBy("column_name").agg(
+        F.max("missing").alias("missing"), F.min("number").alias("numbers"), F.min(F.when(~F.col("missing"), F.coalesce("whole", F.lit(False)))).alias("whole"),
+        F.min(F.when(~F.col("missing"), F.col("fits") | (F.col("whole") & F.col("small")))).alias("fits"))
+    kind = (F.when(~F.coalesce("numbers", F.lit(False)), "string").when(F.col("missing") | ~F.col("whole"), "double")
+            .when(F.col("fits"), "bigint").otherwise("string"))
+    found = types.select("column_name", kind.alias("inferred_type"))
+    # a table without rows has columns too
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in data])).alias("column_name"))
+    return names.join(F.broadcast(found), "column_name", "left").select("column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"))
 
 
 def long_value_report(raw: DataFrame, limit: int = 255, prefix_chars: int = 40, spec: SiteSpec = REGISTRY) -> DataFrame:
