@@ -23,8 +23,11 @@ WEAK = {
     "key": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 40),
     "endpoint": (r"(?<![a-z])(?:https?|jdbc:[a-z]+|amqps?|redis|mongodb)://[^\x00-\x20\x22\x27<>]+", 0, 1),
 }
-# What completes a weak part: an access key id completes a key, and so on.
-COMPLEMENTS = {"key": ("access",), "endpoint": ("access", "assign")}
+# What completes a weak part. A key and an address complete each other, also where the key
+# is part of the address.
+COMPLEMENTS = {"key": ("access", "endpoint"), "endpoint": ("access", "assign", "key")}
+# Text that every complement has in it.
+HINT = "AKIA|://|(?i:password|passwd|secret|token|api_?key)"
 SCOPE = 300
 
 
@@ -69,7 +72,7 @@ def linked_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(k).alias("weak_kind"), F.lit(s).alias("by"))
                       for k, kinds in COMPLEMENTS.items() for s in kinds])
     # the first and last complement in each stretch decide for all others in it
-    near = (spans.select("doc_id", F.explode("strong").alias("s"))
+    near = (spans.select("doc_id", F.explode(F.concat("strong", "weak")).alias("s"))
             .select("doc_id", "s", F.explode(pairs).alias("pair")).where("pair.by = s.kind")
             .groupBy("doc_id", F.col("pair.weak_kind").alias("for_kind"), F.floor(F.col("s.start") / scope).alias("own"))
             .agg(F.min("s.start").alias("first"), F.max("s.start").alias("last"))
@@ -90,7 +93,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     found = docs.select(
         "doc_id",
         F.array_sort(F.concat(*[_spans(text, k, *v) for k, v in STRONG.items()])).alias("strong"),
-        F.when(F.regexp_like(text, F.lit("AKIA|(?i:password|passwd|secret|token|api_?key)")),
+        F.when(F.regexp_like(text, F.lit(HINT)),
                F.concat(*[_spans(text, k, *v) for k, v in WEAK.items()])).alias("weak"))
     return found
 
@@ -104,7 +107,7 @@ def secret_report(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     from caudal.llm.common import materialize
 
     found = materialize(find_secrets(docs, scope), "secret-spans")
-    both = found.where((F.size("strong") > 0) & (F.size("weak") > 0))
+    both = found.where(F.size("weak") > 0)
     linked = linked_parts(both, scope)
     count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     everything = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(found.schema["strong"].dataType))))
