@@ -222,10 +222,13 @@ def infer_column_types(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     anyway. Rows landed twice change no type, so they are not looked for."""
     data = spec.data_columns(raw.columns)
     cells = _unpivot(raw.select(*[F.col(q(c)).cast("string").alias(c) for c in data]), [], data)
-    number = F.col("value").try_cast("double")
-    rated = cells.select(
-        "column_name", F.col("value").isNull().alias("missing"), F.regexp_like("value", F.lit(NUMBER_LITERAL)).alias("number"),
-        (number == F.floor(number)).alias("whole"), F.col("value").try_cast("bigint").isNotNull().alias("fits"),
+    # Only number literals are cast: a cast that fails costs far more than the pattern.
+    literal = cells.select("column_name", F.col("value").isNull().alias("missing"),
+                           F.when(F.regexp_like("value", F.lit(NUMBER_LITERAL)), F.col("value")).alias("literal"))
+    number = F.col("literal").try_cast("double")
+    rated = literal.select(
+        "column_name", "missing", F.when(~F.col("missing"), F.col("literal").isNotNull()).alias("number"),
+        (number == F.floor(number)).alias("whole"), F.col("literal").try_cast("bigint").isNotNull().alias("fits"),
         (F.abs(number) < F.lit(9.223372036854775807e18)).alias("small"))
     types = rated.groupBy("column_name").agg(
         F.max("missing").alias("missing"), F.min("number").alias("numbers"), F.min(F.when(~F.col("missing"), F.coalesce("whole", F.lit(False)))).alias("whole"),
