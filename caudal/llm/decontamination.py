@@ -85,12 +85,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     found = found.unionByName(base)
     texts = docs.select("doc_id", F.concat(F.array(F.lit("")), words(F.col("text"))).alias("words"))
     places = texts.select("doc_id", "words", F.posexplode_outer("words").alias("pos", "anchor"))
-    if n_anchors > MAX_BROADCAST_ANCHORS:  # only the words around each place are shuffled
-        left = F.greatest(F.col("pos") - window + 2, F.lit(1))
-        places = places.select("doc_id", "anchor", "pos", (left - 1).alias("skipped"),
-                               F.size("words").alias("n"), F.slice("words", left, 2 * window).alias("words"))
-    else:
-        places = places.select("doc_id", "anchor", "pos", F.lit(0).alias("skipped"), F.size("words").alias("n"), "words")
+    # a place carries only the words around it, so that a long text with many places stays small
+    left = F.greatest(F.col("pos") - window + 2, F.lit(1))
+    places = places.select("doc_id", "anchor", "pos", (left - 1).alias("skipped"),
+                           F.size("words").alias("n"), F.slice("words", left, 2 * window).alias("words"))
     met = _joined(places, found, "anchor", n_anchors)
     # in 1-based places of ``words``: where the context would start
     shift = F.col("pos") + 1 - F.col("skipped") - F.col("at")

@@ -29,6 +29,8 @@ COMPLEMENTS = {"key": ("access", "endpoint"), "endpoint": ("access", "assign", "
 # Text that every complement has in it.
 HINT = "AKIA|://|(?i:password|passwd|secret|token|api_?key)"
 SCOPE = 300
+# Matches are placed in runs of this many, since adding to a list copies it.
+RUN = 200
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -51,8 +53,18 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         found = F.when(F.length(piece["value"]) >= least, F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    found = F.aggregate(pieces, start, step, lambda acc: acc["found"])
+    no_runs = F.array().cast("array<struct<at:int,found:array<struct<start:int,rank:int,kind:string,end:int>>>>")
+
+    def place(pieces):
+        def add_run(runs, first):
+            at = F.coalesce(F.get(runs, F.size(runs) - 1)["at"], F.lit(0))
+            start = F.struct(at.alias("at"), empty.alias("found"))
+            return F.concat(runs, F.array(F.aggregate(F.slice(pieces, first, RUN), start, step)))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(pieces), F.lit(RUN)), no_runs, add_run,
+                           lambda runs: F.flatten(F.transform(runs, lambda run: run["found"])))
+
+    found = F.transform(F.array(pieces), place)[0]  # as a variable, the pieces are cut once
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
 
 

@@ -16,6 +16,8 @@ import numpy as np
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
 MAX_CACHED = 1_000_000
+# Longer pieces, such as whole texts without spaces, are not kept.
+MAX_PIECE = 64
 _BATCH = 500
 
 _encoders: dict[str, "Encoder"] = {}
@@ -62,7 +64,11 @@ class Encoder:
         for pieces in cut:
             new.update(pieces)
         self._learn([p for p in new if p not in self._cache])
-        return [b"".join(map(self._cache.__getitem__, pieces)) for pieces in cut]
+        ids = [b"".join(map(self._cache.__getitem__, pieces)) for pieces in cut]
+        for piece in new:
+            if len(piece) > MAX_PIECE:
+                del self._cache[piece]
+        return ids
 
 
 def encoder(path: str) -> Encoder:

@@ -148,8 +148,11 @@ def learn_insults(texts: DataFrame) -> tuple[list[str], list[str]]:
     """
     texts = materialize(texts.dropDuplicates(["text", "label"]), "toxic-distinct")
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}']+")
+    # each word with a hash of the one before it
+    with_before = F.transform("words", lambda word, at: F.struct(
+        word.alias("word"), F.xxhash64(F.get("words", at - 1)).alias("before")))
     pairs = (texts.select("label", F.xxhash64("text").alias("doc"), words.alias("words"))
-             .select("label", "doc", "words", F.posexplode("words").alias("at", "word"))
+             .select("label", "doc", F.inline(with_before))
              .where(F.length("word") >= min(STEM_LENGTHS)))
     lengths = F.filter(F.array(*map(F.lit, STEM_LENGTHS)), lambda n: n <= F.length("word"))
     stems = F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem")
@@ -159,9 +162,8 @@ def learn_insults(texts: DataFrame) -> tuple[list[str], list[str]]:
     candidates = (counts.select("toxic", "all", stems)
                   .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
                   .where((F.col("toxic") >= needed) & (F.col("toxic") >= 0.6 * F.col("all"))))
-    before = F.xxhash64(F.get("words", F.col("at") - 1)).alias("before")
     # both sides have one row per stem, so a frequent stem makes no large group in the join
-    evidence = (pairs.where("label = 1").select("doc", before, stems)
+    evidence = (pairs.where("label = 1").select("doc", "before", stems)
                 .groupBy("stem").agg(F.countDistinct("doc").alias("docs"), F.countDistinct("before").alias("contexts"))
                 .where(F.least("docs", "contexts") >= needed))
     proven = (evidence.join(candidates, "stem")
