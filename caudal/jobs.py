@@ -516,7 +516,7 @@ def stream_land_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _stream_folder(spark, tables_dir, "stream-feed", "feed_pages")
     stream = tables.stream_table(spark, tables_dir, "feed_pages")
     feed_stream.start_feed_landing(
-        stream, f"{folder}/records", f"{folder}/exhausted", f"{folder}/checkpoint", DATA_COLUMNS
+        stream, f"{folder}/records", f"{folder}/outcomes", f"{folder}/checkpoint", DATA_COLUMNS
     ).awaitTermination()
     return feed_stream.read_landed_records(spark, f"{folder}/records", DATA_COLUMNS)
 

@@ -1,14 +1,10 @@
 """Provider entity resolution: provider codes that share a normalized identification
 number or a valid email belong to one legal entity.
 
-The links form a bipartite graph between codes and tokens (``id:<type>:<number>``,
-``email:<address>``). Its connected components are found by min-label propagation
-on that graph: every token takes the smallest label of its codes, then every code the
-smallest label of its tokens, until no label changes. Both steps are aggregations
-whose partial step runs before the shuffle, so a token shared by a third of all codes
-reaches the shuffle as one row per map task; no step pairs codes with each other. The
-labels are checkpointed every round to keep the plan short, and only the count of
-changed labels reaches the driver.
+The links form a graph between codes and tokens (``id:<type>:<number>``,
+``email:<address>``). Each token links its codes with the smallest of them, so no step pairs
+all codes of a token with each other, and the connected components of these links are the
+entities.
 """
 
 from __future__ import annotations
@@ -19,6 +15,8 @@ from pyspark.sql import functions as F
 from caudal.functions.contacts import normalized_email, normalized_identification
 from caudal.functions.text import strip_whitespace
 from caudal.operators.cleaning import arrivals, drop_blank_rows
+from caudal.operators.components import connected_components
+from caudal.session import materialize
 from caudal.spec import REGISTRY, SiteSpec
 
 
@@ -34,28 +32,19 @@ def provider_tokens(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     return pairs.filter(F.col("code").isNotNull() & (F.col("code") != "")).distinct()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Per code, the smallest code of its component, given (code, token) pairs.
-
-    Labels only ever decrease, so the rounds end; their number follows the longest
-    chain of links, which is short for real registries."""
-    links = pairs.filter(F.col("token").isNotNull()).checkpoint()
-    labels = pairs.select("code").distinct().withColumn("label", F.col("code")).checkpoint()
-    while True:
-        token_min = links.join(labels, "code").groupBy("token").agg(F.min("label").alias("t_label"))
-        code_min = links.join(token_min, "token").groupBy("code").agg(F.min("t_label").alias("t_label"))
-        new = labels.join(code_min, "code", "left").select(
-            "code", F.least("label", F.coalesce("t_label", "label")).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        changed = new.filter(F.col("label") != F.col("_old")).count()
-        labels = new.drop("_old")
-        if changed == 0:
-            return labels
+def entity_labels(pairs: DataFrame) -> DataFrame:
+    """Per code, the smallest code of its component, given (code, token) pairs."""
+    pairs = materialize(pairs, "provider-tokens")
+    links = pairs.filter(F.col("token").isNotNull())
+    smallest = links.groupBy("token").agg(F.min("code").alias("b"))
+    found = connected_components(links.join(smallest, "token").select(F.col("code").alias("a"), "b"))
+    return pairs.select("code").distinct().join(found, F.col("code") == F.col("node"), "left").select(
+        "code", F.coalesce("component", "code").alias("label"))
 
 
 def provider_entities(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
     """Per provider code of ``raw``: its entity (smallest code) and the entity's size."""
-    labels = connected_components(provider_tokens(raw, spec))
+    labels = materialize(entity_labels(provider_tokens(raw, spec)), "provider-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("entity_size"))
     return labels.join(sizes, "label").select(
         F.col("code").alias("codigoprestador"), F.col("label").alias("entity_id"), "entity_size"

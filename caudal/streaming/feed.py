@@ -1,75 +1,73 @@
 """Fetch attempts read as a stream, landed as decoded site records page by page.
 
-State is one small row per page, ``(run_id, page_offset)``: the accepted attempt
-with the smallest attempt number seen so far (with its body) and the number of
-failed attempts. Each micro-batch writes the records of the pages whose chosen
-attempt changed; reading back the newest version of every page gives the landed
-records, so an earlier attempt arriving late replaces a later one, and a restart
-from the checkpoint neither loses nor repeats records. Pages whose attempts all
-failed are written to a side folder.
+The stream keeps no state. Each batch adds the records of the first accepted attempt that
+it holds of a page, and the outcome of every attempt; reading back takes the records of the
+page's first accepted attempt of all batches. So an earlier attempt that arrives late
+replaces a later one, and a restart from the checkpoint neither loses nor repeats records.
+Pages whose attempts all failed are found from the outcomes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.sources.feed import exact_body, is_accepted, record_map
-from caudal.streaming.updates import latest, write_updates
+from caudal.streaming.updates import BATCH, write_updates
 
 MAX_ATTEMPTS = 5
 
 
-def page_updates(attempts: DataFrame) -> DataFrame:
-    """Per page: the smallest accepted attempt (number and body) and the distinct failed
-    attempt numbers (at most a handful), so a repeated attempt row counts once."""
-    ok = F.coalesce(is_accepted(), F.lit(False))
-    return attempts.groupBy("run_id", "page_offset").agg(
-        F.min(F.when(ok, F.struct("attempt", "fetch_id", "body"))).alias("_used"),
-        F.collect_set(F.when(~ok, F.col("attempt"))).alias("_failed"),
-    ).withColumn("failed_attempts", F.size("_failed").cast("long")).drop("_failed")
+def attempt_outcomes(attempts: DataFrame) -> DataFrame:
+    """Whether each attempt was accepted."""
+    accepted = F.coalesce(is_accepted(), F.lit(False)).alias("accepted")
+    return attempts.select("run_id", "page_offset", "attempt", accepted).distinct()
 
 
-def page_records(pages: DataFrame, columns) -> DataFrame:
-    """The records of each page's chosen body: run_id, page_offset, pos and one string
-    column per name (null when absent or JSON null, JSON text for non-strings). An
-    empty array gives one marker row with a null ``pos``, so that it still replaces an
-    older version of its page."""
-    used = pages.filter(F.col("_used").isNotNull()).select("run_id", "page_offset", exact_body(F.col("_used.body")).alias("body"))
+def page_records(attempts: DataFrame, columns) -> DataFrame:
+    """The records of each page's first accepted attempt: run_id, page_offset, attempt,
+    fetch_id, pos and one string column per name (null when absent or JSON null, JSON text
+    for non-strings). An empty array gives one marker row with a null ``pos``, so that it
+    still replaces a later attempt of its page."""
+    first = F.min(F.struct("attempt", "fetch_id", "body")).alias("used")
+    used = attempts.filter(is_accepted()).groupBy("run_id", "page_offset").agg(first).select(
+        "run_id", "page_offset", "used.attempt", "used.fetch_id", exact_body(F.col("used.body")).alias("body"))
     elements = used.select(
-        "run_id", "page_offset", F.posexplode_outer(F.from_json("body", "array<string>")).alias("pos", "element")
+        "run_id", "page_offset", "attempt", "fetch_id",
+        F.posexplode_outer(F.from_json("body", "array<string>")).alias("pos", "element")
     )
     record = record_map()
     return elements.select(
-        "run_id", "page_offset", F.col("pos").cast("int").alias("pos"),
+        "run_id", "page_offset", "attempt", "fetch_id", F.col("pos").cast("int").alias("pos"),
         *[record[F.lit(c)].alias(c) for c in columns],
     )
 
 
-def exhausted(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    return pages.filter(F.col("_used").isNull() & (F.col("failed_attempts") >= max_attempts)).select(
-        "run_id", "page_offset", "failed_attempts"
-    )
-
-
-def start_feed_landing(stream: DataFrame, sink: str, failed_sink: str, checkpoint: str, columns, trigger=None):
-    """Start landing a stream of fetch attempts into ``sink``."""
+def start_feed_landing(stream: DataFrame, sink: str, outcomes_sink: str, checkpoint: str, columns, trigger=None):
+    """Start landing a stream of fetch attempts into ``sink``, and their outcomes into ``outcomes_sink``."""
     writer = write_updates(
-        page_updates(stream), sink, checkpoint,
-        transform=lambda b: page_records(b, columns),
-        side_outputs={failed_sink: exhausted},
+        stream, sink, checkpoint,
+        transform=lambda batch: page_records(batch, columns),
+        side_outputs={outcomes_sink: attempt_outcomes},
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_landed_records(spark: SparkSession, sink: str, columns) -> DataFrame:
-    """The landed records: for every page, the records of its newest version.
-
-    Marker rows of empty pages take part in choosing the newest version and are then
-    dropped."""
-    schema = "run_id bigint, page_offset bigint, pos int, " + ", ".join(f"`{c}` string" for c in columns)
-    return latest(spark, sink, ["run_id", "page_offset"], schema=schema).filter(F.col("pos").isNotNull())
-
-
-def read_exhausted_pages(spark: SparkSession, failed_sink: str) -> DataFrame:
-    return latest(spark, failed_sink, ["run_id", "page_offset"], schema="run_id bigint, page_offset bigint, failed_attempts bigint")
+    """The landed records: for every page, those of its first accepted attempt.
+
+    Marker rows of empty pages take part in that choice and are then dropped."""
+    schema = f"run_id bigint, page_offset bigint, attempt int, fetch_id bigint, pos int, {BATCH} bigint, "
+    stored = spark.read.schema(schema + ", ".join(f"`{c}` string" for c in columns)).parquet(sink)
+    version = F.struct("attempt", "fetch_id", BATCH)  # (a repeated attempt may be in several batches)
+    first = F.min(version).over(Window.partitionBy("run_id", "page_offset"))
+    chosen = stored.withColumn("_first", first).filter((version == F.col("_first")) & F.col("pos").isNotNull())
+    return chosen.select("run_id", "page_offset", "pos", *[F.col(f"`{c}`") for c in columns])
+
+
+def read_exhausted_pages(spark: SparkSession, outcomes_sink: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Pages without an accepted attempt that failed ``max_attempts`` times or more."""
+    stored = spark.read.schema("run_id bigint, page_offset bigint, attempt int, accepted boolean").parquet(outcomes_sink)
+    pages = stored.groupBy("run_id", "page_offset").agg(
+        F.max("accepted").alias("accepted"), F.countDistinct("attempt").alias("failed_attempts"))
+    return pages.filter(~F.col("accepted") & (F.col("failed_attempts") >= max_attempts)).drop("accepted")

@@ -1,12 +1,11 @@
 """Landed site rows read as a stream: continuous cleaning and per-run counters.
 
-Both jobs keep their state in Spark's state store, keyed finely enough that no key is
-hot: cleaning keeps, per run and raw site code, the arrival with the smallest
-``_seq`` (a late smaller ``_seq`` replaces the kept row); the counters keep one count
-per run, raw code and blank flag after dropping repeated ``(run_id, _seq)``. The
-results are written as batches of updates (see ``updates``) and read back as the
-newest value per key, so a stop and restart from the same checkpoint neither loses
-nor doubles rows.
+Cleaning keeps no state: each batch adds its earliest row per run and raw site code, clean,
+and reading back takes the earliest of all batches, so a row that arrives late with a
+smaller ``_seq`` replaces the kept one. The counters keep one count per run, raw code and
+blank flag in Spark's state store, after dropping repeated ``(run_id, _seq)``, and are read
+back as the newest value per key. Either way, a stop and restart from the same checkpoint
+neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -14,41 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.operators.cleaning import all_null, clean_columns, q
+from caudal.operators.cleaning import all_null, clean_columns, dedup_keep_first, drop_blank_rows, q
 from caudal.spec import REGISTRY, SiteSpec
-from caudal.streaming.updates import latest, write_updates
+from caudal.streaming.updates import BATCH, latest, write_updates
 
 
-def first_arrivals(rows: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Per run and raw code, the non-blank arrival with the smallest ``_seq`` so far.
-
-    Repeated copies of an arrival are equal, so a repeat never changes the minimum."""
-    data = spec.data_columns(rows.columns)
-    kept = rows.filter(~all_null(rows, data))
-    cols = [c for c in rows.columns if c not in ("run_id", spec.key)]
-    first = F.min(F.struct(*[F.col(q(c)) for c in ["_seq"] + [c for c in cols if c != "_seq"]]))
-    return kept.groupBy("run_id", F.col(q(spec.key)).alias("_code")).agg(first.alias("_row"))
-
-
-def unpack_first(batch: DataFrame, order, spec: SiteSpec = REGISTRY) -> DataFrame:
-    """Rows of ``first_arrivals`` spread back into the landed columns, cleaned.
+def first_arrivals(batch: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """The earliest non-blank row of a batch per run and raw code, cleaned.
 
     ``_raw`` keeps the raw code, as codes that differ may be equal once they are clean."""
-    rows = batch.select("run_id", F.col("_code").alias(spec.key), "_row.*", F.struct("_code").alias("_raw"))
-    return clean_columns(rows.select(*[F.col(q(c)) for c in order], "_raw"), spec=spec)
+    first = dedup_keep_first(drop_blank_rows(batch, spec=spec), spec=spec)
+    return clean_columns(first.withColumn("_raw", F.struct(F.col(q(spec.key)).alias("code"))), spec=spec)
 
 
 def start_clean_sites(stream: DataFrame, sink: str, checkpoint: str, spec: SiteSpec = REGISTRY, trigger=None):
     """Start the continuous cleaning of a site-row stream into ``sink``."""
-    order = stream.columns
-    writer = write_updates(first_arrivals(stream, spec), sink, checkpoint, transform=lambda b: unpack_first(b, order, spec))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = write_updates(stream, sink, checkpoint, transform=lambda batch: first_arrivals(batch, spec))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_clean_sites(spark: SparkSession, sink: str) -> DataFrame:
-    """The current clean rows: per run and raw code, the newest kept arrival."""
-    return latest(spark, sink, ["run_id", "_raw"]).drop("_raw")
+    """The current clean rows: per run and raw code, the earliest row of all batches."""
+    return dedup_keep_first(spark.read.parquet(sink), ["_raw"]).drop("_raw", BATCH)
 
 
 def counter_updates(rows: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:

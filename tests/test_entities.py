@@ -67,3 +67,9 @@ def test_newest_run_matches_union_find(spark, sf01):
     got = {r.codigoprestador: (r.entity_id, r.entity_size) for r in entities.provider_entities(newest).collect()}
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def test_long_chain_of_links(spark):
+    pairs = [(f"P{i:03}", f"email:{i + j}") for i in range(200) for j in (0, 1)] + [("Q", None), ("R", "email:x")]
+    found = entities.entity_labels(spark.createDataFrame(pairs, "code string, token string")).collect()
+    assert {r.code: r.label for r in found} == {code: found[0] for code, found in brute_force_components(pairs).items()}
