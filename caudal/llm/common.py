@@ -7,8 +7,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.session import job_folder
-
 # Words are runs of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 # Letters other than A-Z that have a lower-case form.
@@ -19,17 +17,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
-
-    Cuts the lineage: a lost executor costs a re-read, never the work behind ``df``.
-    """
-    spark = df.sparkSession
-    path = job_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged.
 

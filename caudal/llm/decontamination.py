@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.common import lower_ascii, materialize
+from caudal.llm.common import lower_ascii
+from caudal.session import materialize
 
 WINDOW = 13
 # Everything in ASCII but digits and lower-case letters separates words.

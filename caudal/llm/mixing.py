@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.llm.common import WORD, materialize
+from caudal.llm.common import WORD
+from caudal.session import materialize
 
 HASH_BITS = 48
 LEVEL_BITS = 12

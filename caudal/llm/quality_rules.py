@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.common import WORD, materialize
+from caudal.llm.common import WORD
+from caudal.session import materialize
 
 MAX_LABELLED = 20_000
 MIN_PRECISION = 0.97

@@ -20,9 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.llm.common import materialize
 from caudal.llm.tokens import encoder
-from caudal.session import job_folder
+from caudal.session import job_folder, materialize
 
 SKIPPABLE = 0x184D2A50
 SEEK_TABLE = 0x184D2A5E
