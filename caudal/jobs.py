@@ -25,7 +25,7 @@ from caudal.sources import tables
 from caudal.streaming import feed as feed_stream
 from caudal.streaming import sites as site_stream
 from caudal.spec import CONTRACT_COLUMNS, DATA_COLUMNS
-from caudal.session import checkpoint_root, job_folder, progress_folder
+from caudal.session import job_folder, progress_folder
 from caudal.sources.tables import read_table, table_path
 
 
@@ -583,7 +583,6 @@ def replay_published_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider codes of the newest run grouped into legal entities through shared
     identification numbers or emails."""
-    checkpoint_root(spark)
     raw = _site_rows(spark, tables_dir)
     newest = raw.filter(F.col("run_id") == F.lit(_newest_run(raw)))
     return entities.provider_entities(newest)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm import attention, decontamination, mixing, ngram_join, token_files
-from caudal.llm.common import materialize, read_table
+from caudal.llm.common import read_table
 from caudal.llm.tokens import tokenizer_file
-from caudal.session import return_worker_memory, share_package
+from caudal.session import materialize, return_worker_memory, share_package
 
 
 def _prepare_workers(spark: SparkSession) -> None:
