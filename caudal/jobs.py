@@ -665,3 +665,16 @@ def withdraw_run(spark: SparkSession, tables_dir: str, run_id: int | None = None
     if run_id is None:
         run_id = raw.filter(F.col("run_id") < F.lit(_newest_run(raw))).agg(F.max("run_id")).first()[0]
     return published.withdraw_run(_store(spark, tables_dir, "withdraw", published_as=published.TABLE), raw, run_id)
+
+
+def reload_corrected_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Repair the landed rows of one run (the newest by default) and load it again in its place.
+
+    Missing site codes are restored and locations corrected from what other rows say."""
+    raw = _site_rows(spark, tables_dir)
+    run_id = _newest_run(raw) if run_id is None else run_id
+    of_run = raw.filter(F.col("run_id") == run_id)
+    placed = locations.with_corrected_locations(of_run, locations.correct_site_locations({"site_rows": of_run}))
+    codes = recovery.restore_missing_site_codes(raw).filter(F.col("run_id") == run_id)
+    store = _store(spark, tables_dir, "reload", published_as=published.TABLE)
+    return published.reload_corrected_run(store, raw, recovery.with_restored_codes(placed, codes), run_id)

@@ -83,3 +83,13 @@ def correct_site_locations(tables: dict[str, DataFrame], spec: SiteSpec = REGIST
               "department": F.when(F.col("code").isNull(), F.col("department")).otherwise(F.col("usual_department"))}
     changed = F.array_compact(F.array(*[F.when(~result[c].eqNullSafe(F.col(c)), F.lit(landed)) for landed, c in LOCATION_COLUMNS.items()]))
     return placed.select("source_table", "run_id", "_seq", *[v.alias(c) for c, v in result.items()], changed.alias("corrected_columns"))
+
+
+def with_corrected_locations(raw: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The raw rows with the location values that ``corrected`` (see ``correct_site_locations``,
+    rows of this table only) changes; all other values stay as they were landed."""
+    fixes = corrected.filter(F.size("corrected_columns") > 0).select(
+        "run_id", "_seq", "corrected_columns", *[F.col(c).alias(f"_new_{c}") for c in LOCATION_COLUMNS.values()])
+    fixed = {landed: F.when(F.array_contains("corrected_columns", landed), F.col(f"_new_{c}")).otherwise(F.col(q(landed)))
+             for landed, c in LOCATION_COLUMNS.items()}
+    return raw.join(fixes, ["run_id", "_seq"], "left").withColumns(fixed).select(*[q(c) for c in raw.columns])

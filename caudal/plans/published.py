@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caudal.operators import audit, cleaning
 from caudal.operators.cleaning import q
 from caudal.plans import landing
-from caudal.session import checkpoint_root
+from caudal.session import checkpoint_root, materialize
 from caudal.sinks.store import TableStore
 from caudal.spec import CONTRACT_COLUMNS, REGISTRY, SiteSpec
 
@@ -143,6 +143,18 @@ def _load(store: TableStore, raw_run: DataFrame, run: int, fuente: str, spec: Si
     return figures
 
 
+def merged_in_order(sites: DataFrame, first: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
+    """What merging the runs of ``sites`` one after the other into ``first`` leaves: each code's
+    row of its newest run, and the first rows of all other codes."""
+    order = Window.partitionBy(q(spec.key)).orderBy(F.desc("run_id"))
+    newest = sites.withColumn("_n", F.row_number().over(order)).filter("_n = 1").drop("_n")
+    return newest.unionByName(first.join(newest.select(q(spec.key)), spec.key, "left_anti"))
+
+
+def _first_rows(store: TableStore, table: str) -> DataFrame:
+    return store.read(table).select(F.lit(None).cast("long").alias("run_id"), *[q(c) for c in CONTRACT_COLUMNS])
+
+
 def withdraw_run(store: TableStore, landed: DataFrame, run_id: int, table: str = TABLE, spec: SiteSpec = REGISTRY) -> DataFrame:
     """Publish the table as if ``run_id`` had never been merged, and report the codes this changes.
 
@@ -155,12 +167,7 @@ def withdraw_run(store: TableStore, landed: DataFrame, run_id: int, table: str =
     base, columns = store.manifest()["version"], [q(c) for c in CONTRACT_COLUMNS]
     sites = cleaning.site_records(landed, spec=spec).select("run_id", *columns)
     key = q(spec.key)
-    order = Window.partitionBy(key).orderBy(F.desc("run_id"))
-    newest = lambda rows: rows.withColumn("_n", F.row_number().over(order)).filter("_n = 1").drop("_n")
-    first = store.read(table).select(F.lit(None).cast("long").alias("run_id"), *columns)
-    merged = newest(sites.filter(F.col("run_id") != run_id))
-    after = merged.unionByName(first.join(merged.select(key), spec.key, "left_anti"))
-    path, _ = store.stage(table, after)
+    path, _ = store.stage(table, merged_in_order(sites.filter(F.col("run_id") != run_id), _first_rows(store, table), spec))
     after = store.spark.read.parquet(path)
 
     later = sites.filter(F.col("run_id") > run_id).select(key).distinct()
@@ -173,3 +180,47 @@ def withdraw_run(store: TableStore, landed: DataFrame, run_id: int, table: str =
         key, F.when(F.col("rows_after") == 0, "removed").otherwise("reverted").alias("effect"), "rows_after", "restored_run").checkpoint()
     store.commit(replace={table: path}, base=base)
     return report
+
+
+def reload_corrected_run(store: TableStore, landed: DataFrame, corrected: DataFrame, run_id: int, table: str = TABLE,
+                         spec: SiteSpec = REGISTRY) -> DataFrame:
+    """Publish the table as if ``run_id`` had been landed as ``corrected``, and report the codes this changes.
+
+    ``store`` holds the table as it was before the first run of ``landed``; later runs keep
+    their effect. ``corrected`` holds the run's raw rows; without any, the run is taken out.
+    Per code whose rows change: ``effect`` ('added' or 'removed' where it has no rows before or
+    after, 'reverted' to earlier rows where only the old landing has it, else 'corrected'), its
+    rows before and after, and the columns in which they differ.
+    """
+    base, columns, key = store.manifest()["version"], [q(c) for c in CONTRACT_COLUMNS], q(spec.key)
+    clean = lambda rows: cleaning.site_records(rows, spec=spec).select("run_id", *columns)
+    sites = materialize(clean(landed), "reload-sites")
+    new = materialize(clean(corrected.filter(F.col("run_id") == run_id)), "reload-corrected")
+    first = _first_rows(store, table)
+    path, _ = store.stage(table, merged_in_order(sites.filter(F.col("run_id") != run_id).unionByName(new), first, spec))
+
+    row = F.struct(*columns)
+    later = sites.filter(F.col("run_id") > run_id).select(key).distinct()
+    differ = materialize(
+        sites.filter(F.col("run_id") == run_id).select(key, row.alias("old")).join(new.select(key, row.alias("new")), spec.key, "full")
+        .filter(~F.col("old").eqNullSafe(F.col("new"))).join(later, spec.key, "left_anti"), "reload-differences")
+    # where one landing lacks the code, the rows that earlier runs left stand in for it
+    lacking = differ.filter("old is null or new is null")
+    of_lacking = lambda rows: rows.join(lacking.select(key), spec.key, "left_semi")
+    earlier = merged_in_order(of_lacking(sites.filter(F.col("run_id") < run_id)), of_lacking(first), spec).select(key, row.alias("other"))
+    pairs = differ.filter("old is not null and new is not null").withColumn("other", F.col("new")).unionByName(
+        lacking.join(earlier, spec.key, "left"))
+    one = F.coalesce("old", "new")
+    differs = [F.bool_or(F.col("other").isNotNull() & ~one[c].eqNullSafe(F.col("other")[c])).alias(f"_differs_{c}") for c in CONTRACT_COLUMNS]
+    found = pairs.groupBy(key).agg(
+        F.bool_or(F.col("old").isNotNull()).alias("_old"), F.bool_or(F.col("new").isNotNull()).alias("_new"),
+        F.count("other").alias("_others"), *differs)
+    changed = F.array_compact(F.array(*[F.when(F.col(f"_differs_{c}"), F.lit(c)) for c in CONTRACT_COLUMNS]))
+    before, after = (F.when(F.col(c), F.lit(1).cast("long")).otherwise(F.col("_others")) for c in ("_old", "_new"))
+    effect = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").when(~F.col("_new"), "reverted").otherwise("corrected")
+    report = found.withColumns({"rows_before": before, "rows_after": after, "changed_columns": changed}).filter(
+        (F.col("rows_before") != F.col("rows_after")) | (F.size("changed_columns") > 0)).select(
+        key, effect.alias("effect"), "rows_before", "rows_after", "changed_columns")
+    report = materialize(report, "reload-report")
+    store.commit(replace={table: path}, base=base)
+    return report

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caudal import jobs
-from caudal.operators import cleaning, reports
+from caudal.operators import cleaning, locations, reports
 from caudal.plans import load, published
 from caudal.sinks.store import TableStore
 from caudal.sources.tables import read_table, table_path
@@ -118,3 +119,55 @@ def test_withdrawn_run_equals_replay_without_it(spark, tables, landed, clean, sc
         expected[code] = ("reverted" if n else "removed", n, max((r for r in found if r < gone and code in found[r]), default=None))
     assert report == expected and report
     assert spark_rows(jobs.withdraw_run(spark, tables, run)) == Counter((k, *v) for k, v in report.items())
+
+
+def test_reloaded_run_equals_replay_with_the_corrected_landing(spark, tables, landed, scratch_dir):
+    raw, key = read_table(spark, tables, "site_rows"), CONTRACT_COLUMNS.index(plain.CODE)
+    run = sorted({r["run_id"] for r in landed})[-2]
+    # made-up corrections: one site renamed, some sites lost, some under new codes
+    code = F.col(plain.CODE)
+    kind = F.pmod(F.crc32(F.coalesce(code, F.lit(""))), F.lit(5))
+    corrected = raw.filter((F.col("run_id") == run) & (kind != 0)).withColumn("nombresede", F.when(kind == 1, "renamed").otherwise(F.col("nombresede"))).withColumn(
+        plain.CODE, F.when(kind == 2, F.concat(F.lit("new"), code)).otherwise(code))
+
+    def replay(rows, name):
+        store = TableStore(spark, f"{scratch_dir}/{name}")
+        store.register(published.TABLE, table_path(tables, "published_sites"))
+        return [tuple(r)[:22] for r in load.replay_published_history(store, rows).collect()]
+
+    before, after = replay(raw, "all"), replay(raw.filter(f"run_id != {run}").unionByName(corrected), "corrected")
+    store = TableStore(spark, f"{scratch_dir}/reloaded")
+    store.register(published.TABLE, table_path(tables, "published_sites"))
+    report = {r[0]: tuple(r)[1:] for r in published.reload_corrected_run(store, raw, corrected, run).collect()}
+    assert Counter(tuple(r) for r in store.read(published.TABLE).select(*CONTRACT_COLUMNS).collect()) == Counter(after)
+
+    rows_of = {}
+    for side, rows in enumerate((before, after)):
+        for r in rows:
+            rows_of.setdefault(r[key], ([], []))[side].append(r)
+    given = {r[0] for r in cleaning.site_records(corrected).select(plain.CODE).collect()}
+    expected = {}
+    for c, (old, new) in rows_of.items():
+        if Counter(old) != Counter(new):
+            effect = "added" if not old else "removed" if not new else "corrected" if c in given else "reverted"
+            columns = [name for i, name in enumerate(CONTRACT_COLUMNS) if any(a[i] != b[i] for a in old for b in new)]
+            expected[c] = (effect, len(old), len(new), columns)
+    assert report == expected and {"added", "corrected"} <= {e[0] for e in expected.values()}
+
+
+def test_reload_repairs_the_newest_run(spark, tables):
+    report = jobs.reload_corrected_run(spark, tables).collect()
+    assert report and len({r[0] for r in report}) == len(report)
+
+
+def test_corrected_locations_change_nothing_else(spark, tables):
+    raw = read_table(spark, tables, "site_rows")
+    fixes = locations.correct_site_locations({"site_rows": raw})
+    fixed = {(r.run_id, r["_seq"]): r for r in fixes.collect()}
+    before = {(r.run_id, r["_seq"]): r.asDict() for r in raw.collect()}
+    rows = locations.with_corrected_locations(raw, fixes).collect()
+    assert len(rows) == raw.count() and any(r.corrected_columns for r in fixed.values())
+    for r in rows:
+        own, fix = before[r.run_id, r["_seq"]], fixed.get((r.run_id, r["_seq"]))
+        new = {c: fix[name] for c, name in locations.LOCATION_COLUMNS.items() if c in fix.corrected_columns} if fix else {}
+        assert r.asDict() == own | new
