@@ -7,19 +7,25 @@ from collections import Counter
 from caudal.operators import feed_health, matching
 
 
-def test_feed_records_are_reduced_to_keys_where_they_are_decoded(spark):
-    # made-up pages: run 1 decodes, run 2 holds an element that is no object, run 3 has no records
+def made_up_feed(spark):
+    """Run 1 decodes, run 2 holds an element that is no object, run 3 has no records."""
     pages = [(1, 1, 0, '[{"b": 1, "a": null}, {"c": "x"}]'), (2, 2, 0, '[{"a": 1}, 7]'), (3, 3, 0, "[]")]
     feed = spark.createDataFrame(
         [(i, run, offset, 2, 1, "2024-01-01", 200, body) for i, run, offset, body in pages],
         "fetch_id long, run_id long, page_offset long, page_limit long, attempt int, requested_at string, http_status int, body string")
-    contract = spark.createDataFrame([("a", 1), ("d", 2)], "column_name string, position int")
-    columns = feed_health.feed_column_discovery(feed, contract)
-    required = feed_health.require_columns(feed, contract)
+    return feed, spark.createDataFrame([("a", 1), ("d", 2)], "column_name string, position int")
+
+
+def test_feed_records_are_reduced_to_keys_where_they_are_decoded(spark):
+    columns = feed_health.feed_column_discovery(*made_up_feed(spark))
     assert Counter(map(tuple, columns.collect())) == Counter([(1, "b", 1, 0, False), (1, "a", 2, 0, True), (1, "c", 3, 1, False)])
+    assert "from_json" not in columns._jdf.queryExecution().toString()  # no decoded record is left to join
+
+
+def test_required_columns_are_checked_on_keys_alone(spark):
+    required = feed_health.require_columns(*made_up_feed(spark))
     assert sorted(map(tuple, required.collect())) == [(1, ["d"], False), (3, ["a", "d"], False)]
-    for result in (columns, required):  # no decoded record is left to join
-        assert "from_json" not in result._jdf.queryExecution().toString()
+    assert "from_json" not in required._jdf.queryExecution().toString()
 
 
 def test_facility_names_are_exchanged_without_their_parts(spark):
