@@ -23,8 +23,12 @@ def provider_directory(raw: DataFrame, spec: SiteSpec = REGISTRY) -> DataFrame:
 
     All columns are counted in one aggregation over (column, value) cells. It is reduced
     before the shuffle, so a provider with very many sites arrives as its distinct values.
+
+    A site gives many cells. So the sites are dealt anew in partitions of bounded size first:
+    then what a task counts before the shuffle doesn't grow with the number of sites.
     """
-    sites = site_records(raw, spec=spec).filter(~F.col(PROVIDER).isin("nan", ""))
+    sites = site_records(raw, spec=spec).filter(~F.col(PROVIDER).isin("nan", "")).select(
+        "run_id", PROVIDER, "_seq", *PROVIDER_COLUMNS).hint("rebalance", "_seq")
     cell = lambda name, value: F.struct(F.lit(name).alias("name"), value.alias("value"))
     values = [cell(c, present(c, "0" if c in CONTACT_COLUMNS else "nan")) for c in PROVIDER_COLUMNS]
     cells = sites.select("run_id", PROVIDER, "_seq", F.explode(F.array(cell("", F.lit("")), *values)).alias("cell"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
-from caudal.operators import feed_health, matching
+from caudal.operators import feed_health, matching, providers
+from caudal.spec import DATA_COLUMNS
 
 
 def made_up_feed(spark):
@@ -42,3 +43,14 @@ def test_facility_names_are_exchanged_without_their_parts(spark):
         ("CLINICA DEL NORTE SEDE A", "05001", "matched", shared / (2 * parts - shared), ("3",)),
         ("HOSPITAL", "05001", "unmatched", None, ()), ("HOSPITAL", None, "unmatched", None, ())}
     assert "any_value" not in found._jdf.queryExecution().toString()
+
+
+def test_provider_cells_are_counted_in_partitions_of_bounded_size(spark):
+    # made-up sites of one provider that differ in its name only
+    site = lambda seq, name: (1, seq, *[{"codigohabilitacionsede": str(seq), "codigoprestador": "9", "nombreprestador": name}.get(c, "x") for c in DATA_COLUMNS])
+    raw = spark.createDataFrame([site(1, "B"), site(2, "A"), site(3, "A"), site(4, "B")],
+                                "run_id long, _seq long, " + ", ".join(f"`{c}` string" for c in DATA_COLUMNS))
+    found = providers.provider_directory(raw)
+    row = found.first()
+    assert (row.nombreprestador, row.sites, row.conflicting_columns) == ("B", 4, ["nombreprestador"])
+    assert "RebalancePartitions" in found._jdf.queryExecution().toString()
