@@ -46,8 +46,8 @@ class Encoder:
             self._cache[piece] = np.array(found.ids, "<u4").tobytes()
         rest = [p for p in new if p[0] == " "]
         groups = [rest[i:i + _BATCH] for i in range(0, len(rest), _BATCH)]
-        joined = self._tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)
-        for group, found in zip(groups, joined):
+        for group in groups:  # one at a time, as what the tokenizer returns takes far more room than the ids
+            found = self._tokenizer.encode("".join(group), add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             starts = np.array(found.offsets, dtype=np.int64)[:, 0]
             ends = np.cumsum([len(p) for p in group])
