@@ -30,8 +30,6 @@ CHECKSUMS = 0x80
 ENTRY = np.dtype([("size", "<u4"), ("full", "<u4"), ("check", "<u4")])
 NO_ID = np.iinfo(np.int64).min
 LEVEL = 3
-# Texts encoded together, in characters; a longer text goes alone.
-BATCH_CHARS = 4_000_000
 
 
 def _open(uri: str):
@@ -119,14 +117,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 2, folder:
     def encoded(frames: Iterator[pd.DataFrame]):
         encode = encoder(tokenizer).encode
         for frame in frames:
-            texts = [None if t is None else str(t) for t in frame["text"]]
-            ids = [None if pd.isna(i) else int(i) for i in frame["doc_id"]]
-            start = chars = 0
-            for i, text in enumerate(texts):
-                chars += len(text or "")
-                if chars > BATCH_CHARS or i == len(texts) - 1:
-                    yield from zip(ids[start:i + 1], (x + end for x in encode(texts[start:i + 1])))
-                    start, chars = i + 1, 0
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids, = encode([None if text is None else str(text)])
+                yield None if pd.isna(doc_id) else int(doc_id), ids + end
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = TaskContext.get().partitionId()

@@ -9,16 +9,69 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 
 # A space before more white space, or at the end: white space runs need the exact cut.
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= [^\s\x1c-\x1f\x85])")
-MAX_CACHED = 1_000_000
+# Pieces kept of late, and as many that were kept before them.
+MAX_CACHED = 250_000
 # Longer pieces, such as whole texts without spaces, are not kept.
 MAX_PIECE = 64
-_BATCH = 500
+
+# Pieces of Latin letters, digits and ASCII signs, and the words into which byte-level BPE
+# cuts them. "<" is left out, as special tokens start with it.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af"
+_PLAIN = re.compile(f" ?[!-;=-~{_LETTERS}]+")
+_WORDS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[!-/:-@\\[-`{{-~]+")
+
+
+class _ByteSigns(dict):
+    """For ``str.translate``: the visible signs that stand for a character's bytes in the vocabulary."""
+
+    _visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    _signs = {b: chr(b) for b in _visible} | {
+        b: chr(0x100 + i) for i, b in enumerate(sorted(set(range(0x100)) - set(_visible)))}
+
+    def __missing__(self, char: int) -> str:
+        self[char] = signs = "".join(self._signs[b] for b in chr(char).encode())
+        return signs
+
+
+class _PieceIds(dict):
+    """The ids of pieces, encoded when first asked for.
+
+    When it is full, it starts anew and takes from the pieces kept before those that it
+    meets again. So frequent pieces stay, and rare ones take a bounded room.
+    """
+
+    def __init__(self, tokenizer):
+        self._encode, self._word = tokenizer.encode, tokenizer.model.tokenize
+        self._before: dict[str, bytes] = {}
+        self._signs = _ByteSigns()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._before.get(piece)
+        if ids is None:
+            if _PLAIN.fullmatch(piece):  # its words are known, which spares the tokenizer most of its work
+                words = _WORDS.findall(piece)
+                if len(words) > 1:
+                    ids = b"".join([self[w] for w in words])
+                else:
+                    found = [t.id for t in self._word(piece.translate(self._signs))]
+                    ids = struct.pack(f"<{len(found)}I", *found)
+            else:
+                ids = np.array(self._encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            if len(piece) > MAX_PIECE:
+                return ids
+        if len(self) >= MAX_CACHED:
+            self._before = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -31,7 +84,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._cache: dict[str, bytes] = {}
+        self._cache = _PieceIds(self._tokenizer)
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -40,35 +93,10 @@ class Encoder:
         first, *rest = text.split(" ")
         return ([first] if first else []) + [" " + p for p in rest]
 
-    def _learn(self, new: list[str]) -> None:
-        heads = [p for p in new if p[0] != " "]
-        for piece, found in zip(heads, self._tokenizer.encode_batch(heads, add_special_tokens=False)):
-            self._cache[piece] = np.array(found.ids, "<u4").tobytes()
-        rest = [p for p in new if p[0] == " "]
-        groups = [rest[i:i + _BATCH] for i in range(0, len(rest), _BATCH)]
-        for group in groups:  # one at a time, as what the tokenizer returns takes far more room than the ids
-            found = self._tokenizer.encode("".join(group), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.array(found.offsets, dtype=np.int64)[:, 0]
-            ends = np.cumsum([len(p) for p in group])
-            cuts = [0, *(np.searchsorted(starts, ends[:-1]) * 4).tolist(), len(ids)]
-            for i, piece in enumerate(group):
-                self._cache[piece] = ids[cuts[i]:cuts[i + 1]]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
-        if len(self._cache) > MAX_CACHED:
-            self._cache.clear()
-        cut = [self.pieces(t) if t else [] for t in texts]
-        new = set()
-        for pieces in cut:
-            new.update(pieces)
-        self._learn([p for p in new if p not in self._cache])
-        ids = [b"".join(map(self._cache.__getitem__, pieces)) for pieces in cut]
-        for piece in new:
-            if len(piece) > MAX_PIECE:
-                del self._cache[piece]
-        return ids
+        ids_of = self._cache.__getitem__
+        return [b"".join(map(ids_of, self.pieces(t))) if t else b"" for t in texts]
 
 
 def encoder(path: str) -> Encoder:

@@ -42,3 +42,15 @@ def test_long_pieces_are_not_cached():
     first, again = encoder.encode([text, "a word"]), encoder.encode([text, "a word"])
     assert first == again and len(first[0]) > 0
     assert max(map(len, encoder._cache)) <= tokens.MAX_PIECE
+
+
+def test_rare_words_take_bounded_room(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_CACHED", 50)
+    encoder = tokens.Encoder(tokens.tokenizer_file())
+    rng = random.Random(5)
+    signs = ["a", "b", "The", "é", "ß", "ʯ", "×", "٣", "²", "7", "42", "'s", "'", "'ll", "'S", ",", ".", "<", "|", "<|endoftext|>", "_", "~",
+             "\\", "[", "`", "é", "中", "😀", "\n", "\t", " ", " ", " ", "  ", " ", "­"]
+    texts = ["".join(rng.choices(signs, k=40)) for _ in range(2_000)]
+    plain = encoder._tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [memoryview(ids).cast("I").tolist() for ids in encoder.encode(texts)] == [p.ids for p in plain]
+    assert len(encoder._cache) <= 50
