@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from caudal.operators import feed_health, matching, providers
+from caudal.sources import feed as feed_src
 from caudal.spec import DATA_COLUMNS
 
 
@@ -29,6 +30,16 @@ def test_required_columns_are_checked_on_keys_alone(spark):
     assert "from_json" not in required._jdf.queryExecution().toString()
 
 
+def test_bodies_stay_where_they_are_read(spark, monkeypatch):
+    feed, contract = made_up_feed(spark)
+    again = [(4, 1, 0, 2, 2, "2024-01-02", 200, '[{"d": 1}]'), (5, 1, 2, 2, 1, "2024-01-03", 200, '[{"e": 1, "b": 2}]')]
+    feed = feed.union(spark.createDataFrame(again, feed.schema))  # attempt 4 is not used, as the first one was accepted
+    monkeypatch.setattr(feed_src, "used_bodies", None)  # joins bodies with their pages
+    columns = feed_health.feed_column_discovery(feed, contract)
+    assert sorted(map(tuple, columns.collect())) == [
+        (1, "a", 2, 0, True), (1, "b", 1, 0, False), (1, "c", 3, 1, False), (1, "e", 4, 2, False)]
+
+
 def test_facility_names_are_exchanged_without_their_parts(spark):
     listed = spark.createDataFrame(
         [("AAAA", "05001"), ("CLINICA DEL NORTE SEDE A", "05001"), ("HOSPITAL", "05001"), ("HOSPITAL", None)],
