@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 # U+2029, U+202F, U+205F, U+3000
 WHITESPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-ASCII_ALNUM = "A-Za-z0-9"
-UNICODE_ALNUM = r"\p{L}\p{M}\p{N}"
+# The same characters as text.
+WHITE_CHARACTERS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
-STRIP_PATTERN = rf"\A[{WHITESPACE}]+|[{WHITESPACE}]+\z"
+UNICODE_ALNUM = r"\p{L}\p{M}\p{N}"
+# Neither an ASCII letter or digit nor white space. Java finds characters up to U+00FF that are
+# listed one by one in a table, but tries ranges in turn, which takes several times as long.
+_KEPT = "".join(rf"\x{c:02X}" for c in range(0x100) if chr(c).isspace() or (c < 0x80 and chr(c).isalnum()))
+SYMBOL_PATTERN = rf"[[^{_KEPT}]&&[^{WHITESPACE}]]+"
 RUN_PATTERN = rf"[{WHITESPACE}]+"
 
 
@@ -33,7 +37,7 @@ def to_text(col, null_token: str | None = "nan") -> Column:
 
 def strip_whitespace(col) -> Column:
     """Remove white space from both ends; inner white space and null stay."""
-    return F.regexp_replace(_col(col), STRIP_PATTERN, "")
+    return F.btrim(_col(col), F.lit(WHITE_CHARACTERS))
 
 
 def remove_symbols(col, keep_unicode: bool = False) -> Column:
@@ -42,8 +46,7 @@ def remove_symbols(col, keep_unicode: bool = False) -> Column:
     By default only ASCII letters and digits survive, so ``Nariño`` becomes ``Nario``;
     ``keep_unicode`` keeps letters, marks and digits of any script.
     """
-    keep = UNICODE_ALNUM if keep_unicode else ASCII_ALNUM
-    return F.regexp_replace(_col(col), f"[^{keep}{WHITESPACE}]+", "")
+    return F.regexp_replace(_col(col), f"[^{UNICODE_ALNUM}{WHITESPACE}]+" if keep_unicode else SYMBOL_PATTERN, "")
 
 
 def collapse_whitespace(col) -> Column:

@@ -1,6 +1,6 @@
 """Land feed runs as an append-only raw table, partitioned by run.
 
-Each run is checked first, in one pass over the fetch attempts and the decoded records:
+Each run is checked first, on the fetch attempts and the keys of their records:
 every counted page has an accepted attempt, all records are objects, there is at least
 one, and every required column occurs. The pages of a run that passes are decoded and
 written in groups, and each group is committed by itself: after a stop, the next start
@@ -30,22 +30,20 @@ def landed_columns(required) -> list[str]:
 
 def run_checks(pages: DataFrame, feed: DataFrame, required) -> DataFrame:
     """Per run with counted pages: their number, last offset and limit, the failed page offset,
-    the records, the first one that is not an object, and the required columns no record has."""
+    the records, the first one that is not an object, and the required columns no record has.
+
+    Bodies are reduced to their keys where they are read; none is exchanged for a check."""
     scanned = pages.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("failed_offset").alias("failed_offset"),
+        F.count(F.lit(1)).alias("pages"), F.min("failed_offset").alias("failed_offset"), F.coalesce(F.sum("records"), F.lit(0)).alias("rows"),
         F.max("page_offset").alias("last_offset"), F.max("page_limit").alias("page_limit"))
-    bodies = feed_src.used_bodies(feed, pages.filter(F.col("failed_offset").isNull()))
-    records = feed_src.page_elements(bodies).select("run_id", "_seq", feed_src.record_map().alias("record"))
-    keys = F.when(F.col("record").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
-        F.array_union(F.map_keys("record"), F.array(F.lit(""))))  # (an object without keys counts as well)
-    per_key = records.select("run_id", "_seq", F.explode(keys).alias("key")).groupBy("run_id", "key").agg(
-        F.min("_seq").alias("first"), F.count(F.lit(1)).alias("n"))
-    per_run = per_key.groupBy("run_id").agg(
-        F.collect_set("key").alias("_keys"), F.min(F.when(F.col("key").isNull(), F.col("first"))).alias("not_object"),
-        F.max(F.when(F.col("key") == "", F.col("n"))).alias("rows"))
+    whole = pages.filter(F.col("failed_offset").isNull()).select("run_id", F.col("used_fetch_id").alias("fetch_id"), "page_start")
+    bodies = feed.join(F.broadcast(whole.select("run_id").distinct()), "run_id", "left_semi")  # (those of failed runs aren't decoded)
+    keys = feed_src.first_keys(whole.join(feed_src.body_keys(bodies), "fetch_id"))
+    per_run = keys.groupBy("run_id").agg(
+        F.collect_set("column_name").alias("_keys"), F.min(F.when(F.col("column_name").isNull(), F.col("_first._seq"))).alias("not_object"))
     expected = F.array(*[F.lit(c) for c in required]) if required else F.array().cast("array<string>")
     return scanned.join(per_run, "run_id", "left").select(
-        "run_id", "pages", "failed_offset", "last_offset", "page_limit", F.coalesce("rows", F.lit(0)).alias("rows"), "not_object",
+        "run_id", "pages", "failed_offset", "last_offset", "page_limit", "rows", "not_object",
         F.filter(expected, lambda c: ~F.coalesce(F.array_contains(F.col("_keys"), c), F.lit(False))).alias("missing"))
 
 

@@ -126,13 +126,16 @@ def catch_up(store: TableStore, landed: DataFrame, feed: DataFrame, required, fu
             continue
         if figures is None:
             rows = landed if run in in_landed else from_feed
-            figures = _load(store, cleaning.arrivals(rows.filter(F.col("run_id") == run)), run, fuente, spec)
+            figures = _load(store, rows.filter(F.col("run_id") == run), run, fuente, spec)
         report.append((run, "loaded", *[figures[c] for c in COUNTS], None))
     return store.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def _load(store: TableStore, raw_run: DataFrame, run: int, fuente: str, spec: SiteSpec) -> dict[str, int]:
-    """Merge one run, append its audit row and record the run as loaded, in one commit."""
+    """Merge one run, append its audit row and record the run as loaded, in one commit.
+
+    ``raw_run`` may hold landed copies: cleaning keeps one row per code, and the audit counts
+    each arrival once. So whole rows are exchanged only for cleaning."""
     base, started = store.manifest()["version"], datetime.now()
     source = cleaning.site_records(raw_run, spec=spec).select(*[F.col(q(c)) for c in CONTRACT_COLUMNS])
     merge = stage_merge(store, source, spec=spec)

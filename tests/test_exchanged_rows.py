@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from caudal.operators import feed_health, matching, providers
+from caudal.plans import landing
 from caudal.sources import feed as feed_src
 from caudal.spec import DATA_COLUMNS
 
@@ -40,6 +41,15 @@ def test_bodies_stay_where_they_are_read(spark, monkeypatch):
         (1, "a", 2, 0, True), (1, "b", 1, 0, False), (1, "c", 3, 1, False), (1, "e", 4, 2, False)]
 
 
+def test_runs_are_checked_before_landing_without_exchanging_bodies(spark, monkeypatch):
+    feed, _ = made_up_feed(spark)
+    pages = feed_src.counted_pages(feed)
+    monkeypatch.setattr(feed_src, "used_bodies", None)  # joins bodies with their pages
+    checks = {r.run_id: r for r in landing.run_checks(pages, feed, ["a", "d"]).collect()}
+    assert {run: (r.pages, r.rows, r.not_object, r.missing) for run, r in checks.items()} == {
+        1: (1, 2, None, ["d"]), 2: (1, 2, 1, ["d"])}
+
+
 def test_facility_names_are_exchanged_without_their_parts(spark):
     listed = spark.createDataFrame(
         [("AAAA", "05001"), ("CLINICA DEL NORTE SEDE A", "05001"), ("HOSPITAL", "05001"), ("HOSPITAL", None)],

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from caudal.functions import text
 from caudal.operators import audit, quality
 from caudal.sources import feed
 from tests.rows import site_frame, site_row
@@ -34,3 +35,12 @@ def test_durations_ignore_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row["duration_s"] == 7200.5 and row["fecha_inicio"] == dt.datetime(2024, 3, 10, 1, 30)
+
+
+def test_scrubbing_treats_every_character_as_python_does(spark):
+    chars = [chr(c) for c in range(1, 0x11000) if not 0xD800 <= c < 0xE000]
+    kept = lambda c: c.isspace() or (c.isascii() and c.isalnum())
+    rows = spark.createDataFrame([(f"{c}a {c}b{c}",) for c in chars], "v string").select(
+        text.strip_whitespace("v").alias("stripped"), text.scrub_text("v").alias("scrubbed"))
+    stripped = [f"{c}a {c}b{c}".strip() for c in chars]
+    assert [tuple(r) for r in rows.collect()] == [(s, "".join(filter(kept, s))) for s in stripped]
