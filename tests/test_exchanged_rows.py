@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from caudal.operators import feed_health, matching, providers
@@ -75,3 +76,14 @@ def test_provider_cells_are_counted_in_partitions_of_bounded_size(spark):
     row = found.first()
     assert (row.nombreprestador, row.sites, row.conflicting_columns) == ("B", 4, ["nombreprestador"])
     assert "RebalancePartitions" in found._jdf.queryExecution().toString()
+
+
+def test_tasks_that_count_provider_cells_grow_with_the_rows(spark, monkeypatch):
+    # made-up sites of two providers
+    site = lambda seq: (1, seq, *[{"codigohabilitacionsede": str(seq), "codigoprestador": str(seq % 2)}.get(c, "x") for c in DATA_COLUMNS])
+    raw = spark.createDataFrame([site(i) for i in range(40)], "run_id long, _seq long, " + ", ".join(f"`{c}` string" for c in DATA_COLUMNS))
+    monkeypatch.setattr(providers, "ROWS_PER_TASK", 2)
+    found = providers.provider_directory(raw)
+    assert {(r.codigoprestador, r.nombreprestador, r.sites, *r.conflicting_columns) for r in found.collect()} == {("0", "x", 20), ("1", "x", 20)}
+    exchanges = re.findall(r"hashpartitioning\(run_id#\d+L?, codigoprestador#\d+(?:, share#\d+)?, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert "21" in exchanges and set(exchanges) == {"21"}
