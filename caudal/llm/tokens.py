@@ -88,10 +88,10 @@ class Encoder:
 
     @staticmethod
     def pieces(text: str) -> list[str]:
-        if _LOOSE_SPACE.search(text):
+        if "\0" in text or _LOOSE_SPACE.search(text):
             return [p for p in _CUT.split(text) if p]
-        first, *rest = text.split(" ")
-        return ([first] if first else []) + [" " + p for p in rest]
+        found = text.replace(" ", "\0 ").split("\0")  # keeps each space with its piece, without joining them one by one
+        return found if found[0] else found[1:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
